@@ -10,7 +10,7 @@ vocabulary, the rows of every topic that hold both words of a pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orebody.functions.dates import day_key
@@ -24,7 +24,10 @@ from orebody.operators.words import (
     vocabulary_pairs,
     word_counts,
 )
+from orebody.plans.popularity import read_slot_files, write_rollup
 from orebody.session import table
+from orebody.sources.delimited import read_quoted
+from orebody.sources.sinks import observed_rows, write_csv, write_lines
 
 TEXT_COLUMNS = ("title", "headline", "source")
 SENTIMENTS = ("sentiment_title", "sentiment_headline")
@@ -202,6 +205,58 @@ def news_sentiment_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment(_cleaned(spark, data_dir))
 
 
+def news_report_job(spark: SparkSession, news_csv: str, slots_dir: str, out_dir: str) -> DataFrame:
+    """Run the news analytics over a quoted news CSV and write 21 CSV reports.
+
+    News cells are all read as text, missing cells as ``nan``. ``slots_dir``
+    is a folder of per-platform popularity slot files, read as their union.
+    Writes word counts, top words per day and topic, hourly and daily
+    popularity per platform, sentiment totals, and one co-occurrence matrix
+    per topic and text column; returns one row per report with its number of
+    data lines (header excluded).
+    """
+    cleaned = clean_news(read_quoted(spark, news_csv, escape='"', null_as="nan"))
+    counted: list[tuple[str, int]] = []
+
+    def emit(name: str, df: DataFrame) -> None:
+        obs = Observation(name)
+        write_csv(df, f"{out_dir}/{name}", observation=obs)
+        counted.append((name, observed_rows(obs)))
+
+    for column, label in (("title", "Title"), ("headline", "Headline")):
+        emit(f"{label}_word_count_all", counts(cleaned, column))
+        emit(f"{label}_word_count_day", top_per_day(cleaned, column))
+        emit(f"{label}_word_count_topic", top_per_topic(cleaned, column))
+    emit("sentiment_avg_sum", sentiment(cleaned))
+
+    slots = read_slot_files(spark, slots_dir)
+    write_rollup(slots, out_dir)
+    per_platform = slots.groupBy("platform").agg(F.count(F.lit(1)).alias("rows")).collect()
+    for row in per_platform:
+        for unit in ("hour", "day"):
+            counted.append((f"{row['platform']}_avg_popularity_per_{unit}", int(row["rows"])))
+
+    matrices = []
+    for column, label in (("title", "Title"), ("headline", "Headline")):
+        lines = matrix_lines(topic_matrix(cleaned, column))
+        matrices.append(
+            lines.select(
+                F.concat(F.lit("co_occ_mat_"), F.col("topic"), F.lit(f"_{label}")).alias("report"), "line_no", "line"
+            )
+        )
+    all_lines = matrices[0].unionByName(matrices[1])
+    per_report = Observation("co_occurrence")
+    write_lines(
+        all_lines.repartition("report").sortWithinPartitions("report", "line_no").select("report", "line"),
+        f"{out_dir}/co_occ_mat",
+        observation=per_report,
+        partition_by=["report"],
+    )
+    sizes = all_lines.where(F.col("line_no") > 0).groupBy("report").agg(F.count(F.lit(1)).alias("rows")).collect()
+    counted.extend((r["report"], int(r["rows"])) for r in sizes)
+    return spark.createDataFrame(counted, "report string, rows bigint")
+
+
 # DuckDB statements over the raw ``news_items`` table; tests compare the queries with them.
 
 NEWS_ITEMS_CLEANED_SQL = r"""

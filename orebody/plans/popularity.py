@@ -77,28 +77,43 @@ def popularity_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide(_slots(spark, data_dir))
 
 
-def popularity_rollup_job(spark: SparkSession, slots_dir: str, out_dir: str) -> DataFrame:
-    """Average popularity per hour and day from a folder of per-platform slot files.
+def read_slot_files(spark: SparkSession, slots_dir: str) -> DataFrame:
+    """The union of all per-platform, per-topic slot files of a folder, every cell text.
 
-    ``slots_dir`` holds header CSV files named ``<Platform>_<Topic>.csv``
-    (every column text); reading the folder is the union of all of them.
-    Writes ``avg_popularity_per_hour`` and ``avg_popularity_per_day`` with one
-    folder per platform, and returns the long rollup (one row per input row,
-    unit and bucket).
+    Files sit either in ``platform=<P>/topic=<T>/`` folders or are named
+    ``<Platform>_<Topic>.csv``; either way platform and topic become columns.
     """
-    raw = read_delimited(spark, slots_dir).withColumn("_file", F.col("_metadata.file_name"))
-    names = F.regexp_extract("_file", r"^([^_]+)_([^.]+)\.", 1)
-    topics = F.regexp_extract("_file", r"^([^_]+)_([^.]+)\.", 2)
+    raw = read_delimited(spark, slots_dir)
+    if "platform" not in raw.columns:
+        name = F.col("_metadata.file_name")
+        raw = raw.withColumn("platform", F.regexp_extract(name, r"^([^_]+)_([^.]+)\.", 1)).withColumn(
+            "topic", F.regexp_extract(name, r"^([^_]+)_([^.]+)\.", 2)
+        )
     slots = slot_columns(raw)
-    rows = raw.select(
-        names.alias("platform"),
-        topics.alias("topic"),
+    return raw.select(
+        F.col("platform").cast("string").alias("platform"),
+        F.col("topic").cast("string").alias("topic"),
         F.col("id_link").cast("bigint").alias("id_link"),
-        *slots,
+        *[F.col(c).cast("string").alias(c) for c in slots],
     )
+
+
+def write_rollup(rows: DataFrame, out_dir: str) -> None:
+    """Hourly and daily wide files, one folder per platform and unit."""
     for unit, width in (("hour", HOUR_WIDTH), ("day", DAY_WIDTH)):
         out = rows.select("platform", "id_link", *wide_bucket_columns(rows, width, unit))
         write_csv(out, f"{out_dir}/avg_popularity_per_{unit}", partition_by=["platform"])
+
+
+def popularity_rollup_job(spark: SparkSession, slots_dir: str, out_dir: str) -> DataFrame:
+    """Average popularity per hour and day from a folder of per-platform slot files.
+
+    Writes ``avg_popularity_per_hour`` and ``avg_popularity_per_day`` with one
+    folder per platform and returns the long rollup (one row per input row,
+    unit and bucket). A slot count not divisible by 3 and 72 is rejected.
+    """
+    rows = read_slot_files(spark, slots_dir)
+    write_rollup(rows, out_dir)
     return rollup(rows)
 
 

@@ -34,6 +34,8 @@ from orebody.operators.shingles import (
     shingle_universe,
 )
 from orebody.session import materialize, table
+from orebody.sources.delimited import read_quoted
+from orebody.sources.sinks import write_csv
 
 SHINGLE_SIZE = 3
 HASHES = 100
@@ -278,3 +280,36 @@ def band_jaccard_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFram
         "new_id", F.slice("signature", 1, PERMUTATIONS).alias("signature")
     )
     return band_jaccard_pairs(sigs, "new_id", PERMUTATIONS, PERMUTATION_BANDS, JACCARD_THRESHOLD)
+
+
+def near_dup_hashing_job(
+    spark: SparkSession,
+    stories_csv: str,
+    out_dir: str,
+    k: int = SHINGLE_SIZE,
+    num_hashes: int = HASHES,
+    bands: int = BANDS,
+    seed: int = HASH_SEED,
+) -> DataFrame:
+    """Hashing near-duplicate search over a quoted stories CSV with backslash escapes.
+
+    Writes the cleaned stories, the story-feature incidence, the signatures
+    (space-separated) and the candidate pairs (header Document1,Document2)
+    under ``out_dir``; returns the pairs. A band count that does not divide
+    the signature is rejected before any work.
+    """
+    if bands <= 0 or num_hashes % bands != 0:
+        raise ValueError(f"{bands} bands cannot split a signature of {num_hashes} values")
+    schema = "new_id bigint, old_id bigint, train_test string, title string, body string"
+    raw = read_quoted(spark, stories_csv, escape="\\", schema=schema)
+    run = hashing_pipeline(distinct_stories(raw), k, num_hashes, bands, seed)
+    write_csv(run.cleaned, f"{out_dir}/cleaned_stories")
+    write_csv(run.incidence, f"{out_dir}/incidence")
+    write_csv(
+        run.signatures.select(
+            "new_id", F.array_join(F.transform("signature", lambda x: x.cast("string")), " ").alias("signature")
+        ),
+        f"{out_dir}/signatures",
+    )
+    write_csv(run.pairs.select(F.col("doc1").alias("Document1"), F.col("doc2").alias("Document2")), f"{out_dir}/pairs")
+    return run.pairs

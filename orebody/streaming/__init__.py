@@ -1,0 +1,26 @@
+"""Structured Streaming jobs with exactly-once results across stops and restarts."""
+
+from orebody.streaming.aggregates import latest_rows, start_update_aggregation
+from orebody.streaming.jobs import (
+    news_sentiment_result,
+    news_sentiment_stream,
+    power_extent_result,
+    power_extent_stream,
+    sgml_ingest_result,
+    sgml_ingest_stream,
+    title_words_per_day_result,
+    title_words_per_day_stream,
+)
+
+__all__ = [
+    "latest_rows",
+    "news_sentiment_result",
+    "news_sentiment_stream",
+    "power_extent_result",
+    "power_extent_stream",
+    "sgml_ingest_result",
+    "sgml_ingest_stream",
+    "start_update_aggregation",
+    "title_words_per_day_result",
+    "title_words_per_day_stream",
+]

@@ -32,25 +32,34 @@ def pairs_within_groups(
     id_col: str,
     chunk: int = 4096,
     max_salts: int = 64,
+    unique: bool = False,
 ) -> DataFrame:
     """Every pair (id1 < id2) of distinct ids sharing a group, once per group.
 
-    Groups are split into salted chunks by the hash of the id: a group of n
-    members gets s = min(max_salts, ceil(n / chunk)) salts, each member is
-    copied to s chunk pairs, and chunk pair (i, j) is joined on its own, so a
-    hot group's quadratic work spreads over s*s tasks instead of one. Small
-    groups keep s = 1 and no copies. The output (all pairs) is the result
-    itself, so nothing is capped.
+    Hot groups are split into salted chunks by the hash of the id: a group of
+    n > ``chunk`` members gets s = min(max_salts, ceil(n / chunk)) salts, each
+    member is copied to s chunk pairs, and chunk pair (i, j) is joined on its
+    own, so a hot group's quadratic work spreads over s*s tasks instead of
+    one. Group sizes are counted with partial aggregation; the hot groups'
+    salt counts (at most members / chunk rows) are joined back with a plain
+    join, which adaptive execution turns into a broadcast once it has
+    measured that table (and keeps as a shuffle join if it is large); other
+    groups keep one salt and no copies. With
+    ``unique=True`` the caller guarantees (group, id) rows are distinct,
+    which saves a shuffle. The output (all pairs) is the result itself, so
+    nothing is capped.
     """
     keys = list(group_cols)
-    members = df.select(*keys, F.col(id_col).alias("_id")).distinct()
+    members = df.select(*keys, F.col(id_col).alias("_id"))
+    if not unique:
+        members = members.distinct()
     sizes = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > chunk).select(
+        *keys, F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(chunk))).cast("int").alias("_s")
+    )
     salted = (
-        members.join(sizes.where(F.col("_n") > 1), keys)
-        .withColumn(
-            "_s",
-            F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(chunk))).cast("int"),
-        )
+        members.join(hot, keys, "left")
+        .withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))
         .withColumn("_my", F.pmod(F.xxhash64(F.col("_id")), F.col("_s")).cast("int"))
     )
     other = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))

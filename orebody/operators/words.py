@@ -66,8 +66,9 @@ def cooccurrence(
     Each row's distinct words are matched against the vocabulary with a
     size-checked broadcast join, regrouped per row, and only the matched words
     are paired, so a row yields at most |V|^2 pairs. Pair counts are
-    aggregated with map-side partial sums and then mirrored, giving both
-    orders; pairs that never meet get no row.
+    aggregated with map-side partial sums and then mirrored from the
+    aggregated rows (no second pass), giving both orders; pairs that never
+    meet get no row.
     """
     v = broadcast_if_small(vocab.select(F.col(group_col).alias("_g"), F.col(word).alias("_w")).distinct())
     cols = [F.monotonically_increasing_id().alias("_rid"), F.array_distinct(F.col(tokens_col)).alias("_ws")]
@@ -88,10 +89,12 @@ def cooccurrence(
         .where(F.col("word1") >= F.col("word2"))
     )
     half = pairs.groupBy("_g", "word1", "word2").agg(F.count(F.lit(1)).alias("n_rows"))
-    mirrored = half.where(F.col("word1") != F.col("word2")).select(
-        "_g", F.col("word2").alias("word1"), F.col("word1").alias("word2"), "n_rows"
+    forward = F.struct(F.col("word1").alias("a"), F.col("word2").alias("b"))
+    backward = F.struct(F.col("word2").alias("a"), F.col("word1").alias("b"))
+    orders = F.when(F.col("word1") == F.col("word2"), F.array(forward)).otherwise(F.array(forward, backward))
+    return half.select(F.col("_g").alias(group_col), "n_rows", F.explode(orders).alias("_p")).select(
+        group_col, F.col("_p.a").alias("word1"), F.col("_p.b").alias("word2"), "n_rows"
     )
-    return half.unionByName(mirrored).withColumnRenamed("_g", group_col)
 
 
 def cooccurrence_matrix(

@@ -17,7 +17,7 @@ from orebody.functions.text import tokenize_nonword
 from orebody.operators.cleaning import filter_keyword
 from orebody.operators.shares import group_share, subgroup_share
 from orebody.operators.words import word_counts
-from orebody.session import table
+from orebody.session import stage_table, table
 from orebody.sources.delimited import read_inferred
 from orebody.sources.sinks import observed_rows, record_line, write_lines
 
@@ -142,8 +142,11 @@ def article_report_job(spark: SparkSession, articles_csv: str, out_dir: str) ->
     Returns one row per report with its number of lines, counted while
     writing.
     """
-    articles = read_inferred(spark, articles_csv).select(
-        *[F.col(c).cast("string").alias(c) for c in ("title", "url", "content", "author", "date", "postexcerpt")]
+    articles = stage_table(
+        read_inferred(spark, articles_csv).select(
+            *[F.col(c).cast("string").alias(c) for c in ("title", "url", "content", "author", "date", "postexcerpt")]
+        ),
+        "articles-read",
     )
 
     def counts_line(df: DataFrame, per_day: bool) -> DataFrame:

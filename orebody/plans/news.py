@@ -25,7 +25,7 @@ from orebody.operators.words import (
     word_counts,
 )
 from orebody.plans.popularity import read_slot_files, write_rollup
-from orebody.session import table
+from orebody.session import stage_table, table
 from orebody.sources.delimited import read_quoted
 from orebody.sources.sinks import observed_rows, write_csv, write_lines
 
@@ -215,7 +215,7 @@ def news_report_job(spark: SparkSession, news_csv: str, slots_dir: str, out_dir:
     per topic and text column; returns one row per report with its number of
     data lines (header excluded).
     """
-    cleaned = clean_news(read_quoted(spark, news_csv, escape='"', null_as="nan"))
+    cleaned = stage_table(clean_news(read_quoted(spark, news_csv, escape='"', null_as="nan")), "news-cleaned")
     counted: list[tuple[str, int]] = []
 
     def emit(name: str, df: DataFrame) -> None:

@@ -33,7 +33,7 @@ from orebody.operators.shingles import (
     indexed_vocabulary,
     shingle_universe,
 )
-from orebody.session import materialize, table
+from orebody.session import materialize, stage_table, table
 from orebody.sources.delimited import read_quoted
 from orebody.sources.sinks import write_csv
 
@@ -101,10 +101,15 @@ def hashing_pipeline(
     bands: int = BANDS,
     seed: int = HASH_SEED,
 ) -> Hashing:
-    """Run the hashing pipeline over (new_id, title, body) stories."""
+    """Run the hashing pipeline over (new_id, title, body) stories.
+
+    The cleaned stories are written once to the shared folder: the
+    vocabulary, the incidence and the signatures all read them, so the
+    de-duplication shuffle and the cleaning run a single time.
+    """
     if bands <= 0 or num_hashes % bands != 0:
         raise ValueError(f"{bands} bands cannot split a signature of {num_hashes} values")
-    cleaned = clean_stories(stories)
+    cleaned = stage_table(clean_stories(stories), "stories-cleaned")
     incidence, vocab = feature_incidence(term_features(story_shingles(cleaned, k), k), "new_id", "features")
     m = vocab.count()
     a, b = universal_coefficients(num_hashes, seed)
@@ -144,6 +149,7 @@ def permutation_pipeline(
     """Run the permutation pipeline over (new_id, tokens)."""
     if bands <= 0 or num_hashes % bands != 0:
         raise ValueError(f"{bands} bands cannot split a signature of {num_hashes} values")
+    tokens = stage_table(tokens, "story-tokens")
     universe = indexed_vocabulary(
         shingle_universe(adjacent_incidence(tokens, "new_id", "tokens", k)), "shingle", "shingle_id"
     )

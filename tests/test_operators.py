@@ -1,4 +1,7 @@
-"""Operators and column functions on small rows built here, odd rows included."""
+"""Operators and column functions on small rows built here, odd rows included.
+
+All rows in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orebody.functions.dates import day_key
-from orebody.functions.text import strip_non_letters, tokenize_whitespace
+from orebody.functions.text import UNICODE_SPACE_RUN, strip_non_letters, tokenize_whitespace
 from orebody.operators.cleaning import filter_tokens
-from orebody.operators.shares import group_sum_avg
+from orebody.operators.shares import group_sum_avg, subgroup_share
 from orebody.operators.words import (
     cooccurrence,
     cooccurrence_matrix,
@@ -194,6 +194,22 @@ def news_cooccurrence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_matrix(_cleaned(spark, data_dir), "title")
 
 
+def source_key(c) -> F.Column:
+    """An outlet name folded for grouping: lower case, white-space runs to one space, trimmed."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.trim(F.regexp_replace(F.lower(col), UNICODE_SPACE_RUN, " "))
+
+
+def news_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's share of a topic's news items, with spelling variants folded.
+
+    Sources differing only in case or white space count as one; a missing
+    source is a group of its own. Repeated rows count each time.
+    """
+    raw = table(spark, data_dir, "news_items").select("topic", source_key("source").alias("source"))
+    return subgroup_share(raw, "topic", "source", count="items", group_count="topic_items")
+
+
 def news_token_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose cleaned title holds both ``The`` and ``of`` as whole words."""
     t = tokens(_cleaned(spark, data_dir), "title", "id_link", "title")
@@ -344,3 +360,13 @@ SELECT topic, sum(sentiment_title) AS sum_sentiment_title, sum(sentiment_headlin
        avg(sentiment_title) AS avg_sentiment_title, avg(sentiment_headline) AS avg_sentiment_headline
 FROM news_items GROUP BY topic
 """
+
+NEWS_SOURCE_SHARE_SQL = r"""
+WITH s AS (
+  SELECT topic, trim(regexp_replace(lower(source), '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]+', ' ', 'g')) AS source
+  FROM news_items
+), c AS (SELECT topic, source, count(*) AS items FROM s GROUP BY topic, source)
+SELECT topic, source, items, sum(items) OVER (PARTITION BY topic) AS topic_items,
+       items / sum(items) OVER (PARTITION BY topic) * 100 AS percentage
+FROM c
+"""

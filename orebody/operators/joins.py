@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from orebody.session import materialize
 
-# Largest row count a derived table may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest row count a derived table may have to be broadcast to every executor
+# (about 25 MB for short key rows such as (topic, word)).
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -319,3 +319,118 @@ def near_dup_hashing_job(
     )
     write_csv(run.pairs.select(F.col("doc1").alias("Document1"), F.col("doc2").alias("Document2")), f"{out_dir}/pairs")
     return run.pairs
+
+
+# DuckDB statements over the raw ``wire_stories`` table that state the same
+# results by brute force; tests compare the queries with them.
+
+# Python's white space as an RE2 class: ASCII controls, U+001C-U+001F, U+0085 and separators.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]"
+
+_CLEAN_CTE = rf"""
+WITH d AS (SELECT DISTINCT new_id, old_id, train_test, title, body FROM wire_stories),
+c AS (
+  SELECT new_id,
+    regexp_replace(replace(coalesce(title, ''), chr(3), ''), '^{_WS}+|{_WS}+$', '', 'g') AS title,
+    regexp_replace(replace(coalesce(body, ''), chr(3), ''), '^{_WS}+|{_WS}+$', '', 'g') AS body
+  FROM d
+),
+w AS (SELECT new_id, list_filter(string_split_regex(body, '{_WS}+'), lambda x: x <> '') AS words FROM c),
+s AS (
+  SELECT new_id, words,
+    CASE WHEN len(words) >= 3
+         THEN list_transform(range(1, len(words) - 1), lambda i: array_to_string(words[i:i + 2], ' '))
+         ELSE [] END AS shingles
+  FROM w
+),
+terms AS (SELECT DISTINCT new_id, lower(unnest(words)) AS feature FROM s WHERE len(words) >= 3),
+vocab AS (SELECT feature, row_number() OVER (ORDER BY feature) - 1 AS feature_id FROM (SELECT DISTINCT feature FROM terms)),
+inc AS (SELECT t.new_id, t.feature, v.feature_id FROM terms t JOIN vocab v USING (feature))
+"""
+
+CLEAN_STORY_TEXT_SQL = _CLEAN_CTE + "SELECT new_id, title, body FROM c"
+STORY_WORD_SHINGLES_SQL = _CLEAN_CTE + "SELECT new_id, shingles FROM s"
+STORY_TERM_INCIDENCE_SQL = _CLEAN_CTE + "SELECT new_id, feature, feature_id FROM inc"
+STORY_SHINGLE_INCIDENCE_SQL = _CLEAN_CTE + """
+, g AS (SELECT DISTINCT new_id, lower(unnest(shingles)) AS feature FROM s),
+gv AS (SELECT feature, row_number() OVER (ORDER BY feature) - 1 AS feature_id FROM (SELECT DISTINCT feature FROM g))
+SELECT g.new_id, g.feature, gv.feature_id FROM g JOIN gv USING (feature)
+"""
+
+
+def _signatures_cte(num_hashes: int = HASHES, seed: int = HASH_SEED) -> str:
+    a, b = universal_coefficients(num_hashes, seed)
+    return _CLEAN_CTE + f"""
+, m AS (SELECT count(*) AS m FROM vocab),
+h AS (SELECT unnest(range({num_hashes})) AS i, unnest({a}) AS a, unnest({b}) AS b),
+mins AS (
+  SELECT inc.new_id, h.i, min(((h.a * inc.feature_id + h.b) % 2147483647) % m.m) AS v
+  FROM inc, h, m GROUP BY inc.new_id, h.i
+),
+ms AS (SELECT new_id, list(v ORDER BY i) AS s FROM mins GROUP BY new_id),
+sig AS (
+  SELECT c.new_id, coalesce(ms.s, list_transform(range({num_hashes}), lambda i: m.m)) AS signature
+  FROM c CROSS JOIN m LEFT JOIN ms ON ms.new_id = c.new_id
+)
+"""
+
+
+_SIG_CTE = _signatures_cte()
+
+UNIVERSAL_MINHASH_SIGNATURES_SQL = _SIG_CTE + "SELECT new_id, signature FROM sig"
+
+_EXACT_PAIRS = """
+, bands AS (SELECT new_id, unnest(range(20)) AS band, signature FROM sig),
+keyed AS (SELECT new_id, band, signature[band * 5 + 1:band * 5 + 5] AS key FROM bands),
+pairs AS (
+  SELECT DISTINCT x.new_id AS doc1, y.new_id AS doc2
+  FROM keyed x JOIN keyed y ON x.band = y.band AND x.key = y.key AND x.new_id < y.new_id
+)
+"""
+
+EXACT_BAND_CANDIDATE_PAIRS_SQL = _SIG_CTE + _EXACT_PAIRS + "SELECT doc1, doc2 FROM pairs"
+
+EXACT_BAND_PAIRS_WITH_FEATURES_SQL = _SIG_CTE + _EXACT_PAIRS + """
+SELECT doc1, doc2 FROM pairs
+WHERE doc1 IN (SELECT new_id FROM inc) AND doc2 IN (SELECT new_id FROM inc)
+"""
+
+CANDIDATE_PAIR_JACCARD_SQL = _SIG_CTE + _EXACT_PAIRS + """
+, f AS (SELECT new_id, list(feature) AS fs FROM inc GROUP BY new_id)
+SELECT p.doc1, p.doc2,
+  CASE WHEN len(list_distinct(coalesce(a.fs, []) || coalesce(b.fs, []))) = 0 THEN NULL
+       ELSE len(list_intersect(coalesce(a.fs, []), coalesce(b.fs, [])))
+            / len(list_distinct(coalesce(a.fs, []) || coalesce(b.fs, []))) END AS jaccard
+FROM pairs p LEFT JOIN f a ON a.new_id = p.doc1 LEFT JOIN f b ON b.new_id = p.doc2
+"""
+
+BAND_JACCARD_CANDIDATE_PAIRS_SQL = _SIG_CTE + """
+, bands AS (SELECT new_id, unnest(range(5)) AS band, signature FROM sig),
+sets AS (SELECT new_id, band, list_distinct(signature[band * 4 + 1:band * 4 + 4]) AS vals FROM bands)
+SELECT DISTINCT x.new_id AS doc1, y.new_id AS doc2
+FROM sets x JOIN sets y ON x.band = y.band AND x.new_id < y.new_id
+WHERE len(list_intersect(x.vals, y.vals)) / len(list_distinct(x.vals || y.vals)) >= 0.5
+"""
+
+_LETTERS_CTE = r"""
+WITH d AS (SELECT DISTINCT new_id, old_id, train_test, title, body FROM wire_stories),
+t AS (
+  SELECT new_id,
+    list_filter(string_split_regex(regexp_replace(body, '[^A-Za-z +]', ' ', 'g'), ' +'), lambda x: x <> '')
+      AS tokens
+  FROM d WHERE body IS NOT NULL AND body <> ''
+),
+adj AS (
+  SELECT DISTINCT new_id,
+    unnest(list_transform(range(1, len(tokens) - 1), lambda i: list_sort(tokens[i:i + 2]))) AS shingle
+  FROM t WHERE len(tokens) >= 3
+),
+uni AS (SELECT DISTINCT shingle FROM adj)
+"""
+
+STORY_LETTER_TOKENS_SQL = _LETTERS_CTE + "SELECT new_id, tokens FROM t"
+SORTED_SHINGLE_UNIVERSE_SQL = _LETTERS_CTE + "SELECT shingle FROM uni"
+ADJACENT_SHINGLE_INCIDENCE_SQL = _LETTERS_CTE + "SELECT new_id, shingle FROM adj"
+SHINGLE_CONTAINMENT_INCIDENCE_SQL = _LETTERS_CTE + """
+SELECT t.new_id, uni.shingle FROM t, uni WHERE list_has_all(t.tokens, uni.shingle)
+"""

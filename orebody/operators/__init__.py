@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, profiling, word statistics, shares, rollups, shingling, MinHash and LSH."""

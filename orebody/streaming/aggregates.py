@@ -29,7 +29,6 @@ def start_update_aggregation(
     aggregated: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    name: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start writing a streaming aggregate's updates; progress lives in ``checkpoint_dir``.
@@ -42,8 +41,6 @@ def start_update_aggregation(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(epoch_writer(out_dir))
     )
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

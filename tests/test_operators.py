@@ -181,7 +181,7 @@ def test_pairs_within_groups_salted_matches_all_pairs(spark):
     assert got == want
 
 
-def test_band_rules_on_fixture(spark):
+def test_band_rules_on_small_signatures(spark):
     sigs = spark.createDataFrame(
         [(1, [1, 2, 3, 4]), (2, [4, 3, 2, 9]), (3, [1, 2, 7, 8]), (4, [1, 2, 3, 4])], "new_id long, signature array<bigint>"
     )

@@ -24,7 +24,7 @@ def _clean(s):
     return "" if s is None else s.replace("\x03", "").strip()
 
 
-def _hashing_reference(scale: str):
+def _hashing_brute_force(scale: str):
     docs = [(r[0], _clean(r[4])) for r in _rows(scale)]
     feats = {}
     for nid, body in docs:
@@ -56,28 +56,28 @@ def _band_pairs(sigs: dict, bands: int, rule) -> set:
 
 
 @pytest.fixture(scope="module")
-def reference():
-    return {scale: _hashing_reference(scale) for scale in SCALES}
+def brute_force():
+    return {scale: _hashing_brute_force(scale) for scale in SCALES}
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_term_incidence(spark, reference, scale):
-    _, feats, ids, _ = reference[scale]
+def test_term_incidence(spark, brute_force, scale):
+    _, feats, ids, _ = brute_force[scale]
     got = {(r.new_id, r.feature, r.feature_id) for r in stories.story_term_incidence(spark, sf_dir(scale)).collect()}
     want = {(nid, w, ids[w]) for nid, ws in feats.items() for w in ws}
     assert got == want
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_universal_signatures(spark, reference, scale):
-    _, _, _, sigs = reference[scale]
+def test_universal_signatures(spark, brute_force, scale):
+    _, _, _, sigs = brute_force[scale]
     got = {r.new_id: list(r.signature) for r in stories.universal_minhash_signatures(spark, sf_dir(scale)).collect()}
     assert got == sigs
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_exact_band_pairs(spark, reference, scale):
-    _, feats, _, sigs = reference[scale]
+def test_exact_band_pairs(spark, brute_force, scale):
+    _, feats, _, sigs = brute_force[scale]
     want = _band_pairs(sigs, 20, lambda x, y: x == y)
     got = {(r.doc1, r.doc2) for r in stories.exact_band_candidate_pairs(spark, sf_dir(scale)).collect()}
     assert got == want
@@ -87,8 +87,8 @@ def test_exact_band_pairs(spark, reference, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_candidate_pair_jaccard(spark, reference, scale):
-    _, feats, _, sigs = reference[scale]
+def test_candidate_pair_jaccard(spark, brute_force, scale):
+    _, feats, _, sigs = brute_force[scale]
     want = {}
     for d1, d2 in _band_pairs(sigs, 20, lambda x, y: x == y):
         a, b = feats.get(d1, set()), feats.get(d2, set())
@@ -101,8 +101,8 @@ def test_candidate_pair_jaccard(spark, reference, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_band_jaccard_pairs(spark, reference, scale):
-    _, _, _, sigs = reference[scale]
+def test_band_jaccard_pairs(spark, brute_force, scale):
+    _, _, _, sigs = brute_force[scale]
     short = {k: v[:20] for k, v in sigs.items()}
 
     def rule(x, y):

@@ -116,6 +116,16 @@ def article_content_word_counts_per_day(spark: SparkSession, data_dir: str) -> D
     return text_word_counts(_articles(spark, data_dir), "content", per_day=True)
 
 
+def article_author_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title word occurrences per author (a null author is a group of its own).
+
+    Words are split as in the overall title counts, empty words included;
+    authors compare exactly. Repeated rows count each time.
+    """
+    src = _articles(spark, data_dir).select("author", tokenize_nonword("title").alias("_tokens"))
+    return word_counts(src, "_tokens", by=["author"], word="word", count="count")
+
+
 def article_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all articles published on each day, in percent."""
     return day_share(_articles(spark, data_dir))
@@ -210,6 +220,13 @@ ARTICLE_CONTENT_WORD_COUNTS_SQL = _words_sql("content", False)
 ARTICLE_TITLE_WORD_COUNTS_PER_DAY_SQL = _words_sql("title", True)
 ARTICLE_CONTENT_WORD_COUNTS_PER_DAY_SQL = _words_sql("content", True)
 
+ARTICLE_AUTHOR_WORD_COUNTS_SQL = r"""
+WITH w AS (
+  SELECT author, unnest(string_split_regex(lower(title), '\W+')) AS word FROM articles WHERE title IS NOT NULL
+)
+SELECT author, word, count(*) AS count FROM w GROUP BY ALL
+"""
+
 ARTICLE_DAY_SHARE_SQL = _DAY_CTE + """
 SELECT day, count(*) AS articles, count(*) / (SELECT count(*) FROM a) * 100 AS percentage
 FROM a GROUP BY day

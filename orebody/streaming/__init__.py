@@ -1,6 +1,6 @@
 """Structured Streaming jobs with exactly-once results across stops and restarts."""
 
-from orebody.streaming.aggregates import latest_rows, start_update_aggregation
+from orebody.streaming.aggregates import compact, latest_rows, start_update_aggregation
 from orebody.streaming.jobs import (
     news_sentiment_result,
     news_sentiment_stream,
@@ -13,6 +13,7 @@ from orebody.streaming.jobs import (
 )
 
 __all__ = [
+    "compact",
     "latest_rows",
     "news_sentiment_result",
     "news_sentiment_stream",

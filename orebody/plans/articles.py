@@ -65,18 +65,20 @@ def _text_or_none(c) -> F.Column:
     return F.coalesce(c.cast("string"), F.lit("None"))
 
 
+def day_share_line() -> F.Column:
+    """``<day> <pct>%`` with exact two-decimal rounding."""
+    return F.concat_ws(" ", _text_or_none(F.col("day")), format_percent("percentage"))
+
+
+def author_share_line() -> F.Column:
+    """``<day> <author> <pct>%`` with exact two-decimal rounding."""
+    return F.concat_ws(" ", _text_or_none(F.col("day")), _text_or_none(F.col("author")), format_percent("percentage"))
+
+
 def share_lines(articles: DataFrame) -> DataFrame:
     """``<day> <pct>%`` and ``<day> <author> <pct>%`` lines with exact two-decimal rounding."""
-    days = day_share(articles).select(
-        F.lit("day").alias("report"),
-        F.concat_ws(" ", _text_or_none(F.col("day")), format_percent("percentage")).alias("line"),
-    )
-    authors = author_day_share(articles).select(
-        F.lit("author").alias("report"),
-        F.concat_ws(
-            " ", _text_or_none(F.col("day")), _text_or_none(F.col("author")), format_percent("percentage")
-        ).alias("line"),
-    )
+    days = day_share(articles).select(F.lit("day").alias("report"), day_share_line().alias("line"))
+    authors = author_day_share(articles).select(F.lit("author").alias("report"), author_share_line().alias("line"))
     return days.unionByName(authors)
 
 
@@ -149,8 +151,9 @@ def article_share_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_report_job(spark: SparkSession, articles_csv: str, out_dir: str) -> DataFrame:
     """Run the article analytics over a header CSV and write seven text reports.
 
-    Returns one row per report with its number of lines, counted while
-    writing.
+    Word counts are written most frequent first (per day, days ascending),
+    shares by day and author. Returns one row per report with its number of
+    lines, counted while writing.
     """
     articles = stage_table(
         read_inferred(spark, articles_csv).select(
@@ -160,18 +163,21 @@ def article_report_job(spark: SparkSession, articles_csv: str, out_dir: str) ->
     )
 
     def counts_line(df: DataFrame, per_day: bool) -> DataFrame:
+        """Most frequent first (per day when ``per_day``), words breaking ties."""
+        keys = ([F.col("day").asc_nulls_last()] if per_day else []) + [F.col("count").desc(), F.col("word")]
         parts = ([_text_or_none(F.col("day"))] if per_day else []) + [F.col("word"), F.col("count").cast("string")]
-        return df.select(F.concat_ws(" ", *parts).alias("line"))
+        return df.orderBy(*keys).select(F.concat_ws(" ", *parts).alias("line"))
 
-    shares = share_lines(articles)
     keyword = keyword_records(articles)
     reports = {
         "title_word_counts": counts_line(text_word_counts(articles, "title"), False),
         "title_word_counts_per_day": counts_line(text_word_counts(articles, "title", True), True),
         "content_word_counts": counts_line(text_word_counts(articles, "content"), False),
         "content_word_counts_per_day": counts_line(text_word_counts(articles, "content", True), True),
-        "day_share": shares.where(F.col("report") == "day").select("line"),
-        "author_day_share": shares.where(F.col("report") == "author").select("line"),
+        "day_share": day_share(articles).orderBy(F.col("day").asc_nulls_last()).select(day_share_line().alias("line")),
+        "author_day_share": author_day_share(articles)
+        .orderBy(F.col("day").asc_nulls_last(), F.col("author").asc_nulls_last())
+        .select(author_share_line().alias("line")),
         "keyword_records": keyword.select(record_line(keyword).alias("line")),
     }
     counted = []

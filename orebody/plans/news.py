@@ -226,10 +226,10 @@ def news_report_job(spark: SparkSession, news_csv: str, slots_dir: str, out_dir:
 
     News cells are all read as text, missing cells as ``nan``. ``slots_dir``
     is a folder of per-platform popularity slot files, read as their union.
-    Writes word counts, top words per day and topic, hourly and daily
-    popularity per platform, sentiment totals, and one co-occurrence matrix
-    per topic and text column; returns one row per report with its number of
-    data lines (header excluded).
+    Writes word counts (most frequent first), top words per day (newest day
+    first) and topic, hourly and daily popularity per platform, sentiment
+    totals, and one co-occurrence matrix per topic and text column; returns
+    one row per report with its number of data lines (header excluded).
     """
     cleaned = stage_table(clean_news(read_quoted(spark, news_csv, escape='"', null_as="nan")), "news-cleaned")
     counted: list[tuple[str, int]] = []
@@ -240,10 +240,13 @@ def news_report_job(spark: SparkSession, news_csv: str, slots_dir: str, out_dir:
         counted.append((name, observed_rows(obs)))
 
     for column, label in (("title", "Title"), ("headline", "Headline")):
-        emit(f"{label}_word_count_all", counts(cleaned, column))
-        emit(f"{label}_word_count_day", top_per_day(cleaned, column))
-        emit(f"{label}_word_count_topic", top_per_topic(cleaned, column))
-    emit("sentiment_avg_sum", sentiment(cleaned))
+        emit(f"{label}_word_count_all", counts(cleaned, column).orderBy(F.col("word_count").desc(), "word"))
+        emit(
+            f"{label}_word_count_day",
+            top_per_day(cleaned, column).orderBy(F.col("publish_day").desc_nulls_last(), "word"),
+        )
+        emit(f"{label}_word_count_topic", top_per_topic(cleaned, column).orderBy("topic", "word"))
+    emit("sentiment_avg_sum", sentiment(cleaned).orderBy("topic"))
 
     slots = read_slot_files(spark, slots_dir)
     write_rollup(slots, out_dir)

@@ -10,6 +10,7 @@ import pytest
 from conftest import sf_dir
 
 from orebody.functions.hashing import MERSENNE_31, universal_coefficients
+from orebody.operators.minhash import affine_permutations
 from orebody.plans import stories
 
 SCALES = ["sf0.01", "odd"]
@@ -159,3 +160,27 @@ def test_permutation_signature_laws(spark):
             assert sigs[d1] == sigs[d2]
         if held[d1] >= held[d2]:
             assert all(x <= y for x, y in zip(sigs[d1], sigs[d2]))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_permutation_pipeline_exact(spark, scale):
+    toks = _letter_tokens(scale)
+    universe = sorted({tuple(sorted(t[i : i + 3])) for t in toks.values() for i in range(len(t) - 2)})
+    index = {s: i for i, s in enumerate(universe)}
+    m = len(universe)
+    perms = affine_permutations(m, stories.PERMUTATIONS, stories.PERMUTATION_SEED)
+    want = {}
+    for nid, t in toks.items():
+        words = set(t)
+        xs = [index[s] for s in universe if set(s) <= words]
+        want[nid] = [min((a * x + b) % m + 1 for x in xs) if xs else m + 1 for a, b in perms]
+    run = stories.permutation_pipeline(stories.story_letter_tokens(spark, sf_dir(scale)))
+    got = {r.new_id: list(r.signature) for r in run.signatures.collect()}
+    assert got == want
+
+    def rule(x, y):
+        sx, sy = set(x), set(y)
+        return len(sx & sy) / len(sx | sy) >= 0.5
+
+    pairs = {(r.doc1, r.doc2) for r in run.pairs.collect()}
+    assert pairs == _band_pairs(want, stories.PERMUTATION_BANDS, rule)

@@ -240,7 +240,7 @@ FROM a GROUP BY day
 
 ARTICLE_AUTHOR_DAY_SHARE_SQL = _DAY_CTE + """
 , c AS (SELECT day, author, count(*) AS articles FROM a GROUP BY day, author)
-SELECT day, author, articles, sum(articles) OVER (PARTITION BY day) AS day_articles,
+SELECT day, author, articles, CAST(sum(articles) OVER (PARTITION BY day) AS BIGINT) AS day_articles,
        articles / sum(articles) OVER (PARTITION BY day) * 100 AS percentage
 FROM c
 """

@@ -312,7 +312,7 @@ def _top_sql(column: str, by: str, k: int, with_rank: bool) -> str:
 , n AS (SELECT {by}, word, count(*) AS word_count FROM w GROUP BY ALL)
 , r AS (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY word_count DESC) AS rank FROM n)
 """
-    cols = f"{by}, word, word_count" + (", rank" if with_rank else "")
+    cols = f"{by}, word, word_count" + (", CAST(rank AS INTEGER) AS rank" if with_rank else "")
     return _tokens_cte(column) + ranked + f"SELECT {cols} FROM r WHERE rank <= {k}"
 
 
@@ -369,7 +369,7 @@ WITH s AS (
   SELECT topic, trim(regexp_replace(lower(source), '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]+', ' ', 'g')) AS source
   FROM news_items
 ), c AS (SELECT topic, source, count(*) AS items FROM s GROUP BY topic, source)
-SELECT topic, source, items, sum(items) OVER (PARTITION BY topic) AS topic_items,
+SELECT topic, source, items, CAST(sum(items) OVER (PARTITION BY topic) AS BIGINT) AS topic_items,
        items / sum(items) OVER (PARTITION BY topic) * 100 AS percentage
 FROM c
 """

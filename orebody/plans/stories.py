@@ -202,10 +202,9 @@ def exact_band_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashing_pipeline(_stories(spark, data_dir)).pairs
 
 
-def exact_band_pairs_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact-band pairs in which both stories have at least one feature."""
-    run = hashing_pipeline(_stories(spark, data_dir))
-    featured = run.incidence.select(F.col("new_id")).distinct()
+def featured_pairs(run: Hashing) -> DataFrame:
+    """Candidate pairs in which both stories have at least one feature."""
+    featured = run.incidence.select("new_id").distinct()
     return (
         run.pairs.join(featured.withColumnRenamed("new_id", "doc1"), "doc1", "left_semi")
         .join(featured.withColumnRenamed("new_id", "doc2"), "doc2", "left_semi")
@@ -213,6 +212,11 @@ def exact_band_pairs_with_features(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def exact_band_pairs_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact-band pairs in which both stories have at least one feature."""
+    return featured_pairs(hashing_pipeline(_stories(spark, data_dir)))
+
+
 def candidate_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact feature-set Jaccard of each exact-band candidate pair."""
     run = hashing_pipeline(_stories(spark, data_dir))
@@ -234,20 +238,15 @@ def characteristic_matrix(incidence: DataFrame, vocab: DataFrame, chosen: DataFr
         "feature_id", F.col("new_id").cast("string").alias("story")
     )
     cells = held.groupBy("feature_id").pivot("story", names).agg(F.lit(1))
-    out = vocab.join(cells, "feature_id", "left").select(
+    return vocab.join(cells, "feature_id", "left").select(
         "feature_id", "feature", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(c) for c in names]
     )
-    return out
 
 
 def characteristic_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense feature-by-story matrix for the stories of feature-bearing candidate pairs."""
     run = hashing_pipeline(_stories(spark, data_dir))
-    featured = run.incidence.select("new_id").distinct()
-    pairs = (
-        run.pairs.join(featured.withColumnRenamed("new_id", "doc1"), "doc1", "left_semi")
-        .join(featured.withColumnRenamed("new_id", "doc2"), "doc2", "left_semi")
-    )
+    pairs = featured_pairs(run)
     chosen = pairs.select(F.col("doc1").alias("new_id")).union(pairs.select(F.col("doc2").alias("new_id")))
     vocab = run.incidence.select("feature_id", "feature").distinct()
     return characteristic_matrix(run.incidence, vocab, chosen)

@@ -210,6 +210,22 @@ def news_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return subgroup_share(raw, "topic", "source", count="items", group_count="topic_items")
 
 
+def news_headline_source_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent cleaned headline word(s) of each outlet, ties kept.
+
+    Outlets are folded as in ``news_source_share`` (a missing source is a
+    group of its own); words are those of the headline word counts, case
+    kept. One row per outlet and top word.
+    """
+    raw = table(spark, data_dir, "news_items")
+    docs = raw.select(
+        source_key("source").alias("source"),
+        tokenize_whitespace(strip_non_letters(F.coalesce(F.col("headline"), F.lit("nan")))).alias("tokens"),
+    )
+    per_source = word_counts(docs, "tokens", by=["source"], word="word", count="word_count")
+    return top_words(per_source, ["source"], 1, "word_count", None)
+
+
 def news_token_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose cleaned title holds both ``The`` and ``of`` as whole words."""
     t = tokens(_cleaned(spark, data_dir), "title", "id_link", "title")
@@ -373,3 +389,15 @@ SELECT topic, source, items, CAST(sum(items) OVER (PARTITION BY topic) AS BIGINT
        items / sum(items) OVER (PARTITION BY topic) * 100 AS percentage
 FROM c
 """
+
+NEWS_HEADLINE_SOURCE_TOP_WORDS_SQL = r"""
+WITH s AS (
+  SELECT trim(regexp_replace(lower(source), '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\p{Z}]+', ' ', 'g')) AS source,
+    list_filter(string_split_regex(regexp_replace(coalesce(headline, 'nan'), '[^A-Za-z +]', '', 'g'), '\s+'),
+                lambda x: x <> '') AS tokens
+  FROM news_items
+), w AS (SELECT source, unnest(tokens) AS word FROM s),
+n AS (SELECT source, word, count(*) AS word_count FROM w GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY source ORDER BY word_count DESC) AS rk FROM n)
+SELECT source, word, word_count FROM r WHERE rk = 1
+"""

@@ -279,12 +279,10 @@ def news_report_job(spark: SparkSession, news_csv: str, slots_dir: str, out_dir:
                 F.concat(F.lit("co_occ_mat_"), F.col("topic"), F.lit(f"_{label}")).alias("report"), "line_no", "line"
             )
         )
-    all_lines = matrices[0].unionByName(matrices[1])
-    per_report = Observation("co_occurrence")
+    all_lines = stage_table(matrices[0].unionByName(matrices[1]), "co-occurrence-lines")
     write_lines(
         all_lines.repartition("report").sortWithinPartitions("report", "line_no").select("report", "line"),
         f"{out_dir}/co_occ_mat",
-        observation=per_report,
         partition_by=["report"],
     )
     sizes = all_lines.where(F.col("line_no") > 0).groupBy("report").agg(F.count(F.lit(1)).alias("rows")).collect()

@@ -196,3 +196,33 @@ def test_band_rules_on_small_signatures(spark):
 def test_word_counts_keep_repeats(spark):
     df = spark.createDataFrame([(["a", "b", "a"],), (["a"],), ([],), (None,)], "t array<string>")
     assert {r["word"]: r["count"] for r in word_counts(df, "t").collect()} == {"a": 3, "b": 1}
+
+
+def test_small_story_set_incidence_and_signatures(spark):
+    from orebody.operators.minhash import universal_signatures
+    from orebody.operators.shingles import containment_incidence, feature_incidence
+    from orebody.plans.stories import clean_stories, story_shingles, term_features
+
+    docs = spark.createDataFrame(
+        [(1, "a b c d"), (2, "c b a"), (3, "a x b y c"), (4, "a b"), (5, None)], "new_id long, body string"
+    ).selectExpr("new_id", "'' AS title", "body")
+    cleaned = clean_stories(docs)
+    incidence, vocab = feature_incidence(term_features(story_shingles(cleaned)), "new_id", "features")
+    assert sorted((r.feature, r.feature_id) for r in vocab.collect()) == [
+        ("a", 0), ("b", 1), ("c", 2), ("d", 3), ("x", 4), ("y", 5)
+    ]
+    sigs = {r.new_id: list(r.signature) for r in universal_signatures(incidence, cleaned, "new_id", [5, 1], [3, 2], 6).collect()}
+    assert sigs == {1: [0, 2], 2: [1, 2], 3: [1, 0], 4: [6, 6], 5: [6, 6]}
+    tokens = spark.createDataFrame(
+        [(1, ["a", "b", "c", "d"]), (2, ["c", "b", "a"]), (3, ["a", "x", "b", "y", "c"]), (4, ["a", "b"])],
+        "new_id long, tokens array<string>",
+    )
+    universe = spark.createDataFrame(
+        [(["a", "b", "c"],), (["a", "b", "x"],), (["b", "c", "d"],), (["b", "c", "y"],), (["b", "x", "y"],)],
+        "shingle array<string>",
+    )
+    held = {(r.new_id, " ".join(r.shingle)) for r in containment_incidence(tokens, "new_id", "tokens", universe).collect()}
+    assert held == {
+        (1, "a b c"), (1, "b c d"), (2, "a b c"),
+        (3, "a b c"), (3, "a b x"), (3, "b c y"), (3, "b x y"),
+    }

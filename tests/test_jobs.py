@@ -59,3 +59,28 @@ def test_power_profile_job_writes_reports_and_lines(spark):
     assert [line.split(":")[0] for line in extent[1:]] == power.MEASURES
     normalized = _lines(os.path.join(root, "out", "normalized"))
     assert len(normalized) == power.power_readings_cleaned(spark, sf_dir("sf0.01")).count()
+
+
+def test_news_report_job_writes_square_matrices(spark):
+    from orebody.plans import news
+
+    root = tempfile.mkdtemp(prefix="orebody-news-job-")
+    raw = table(spark, sf_dir("sf0.01"), "news_items")
+    src = _stage_csv(raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]), os.path.join(root, "news"))
+    slots = os.path.join(root, "slots")
+    table(spark, sf_dir("sf0.01"), "popularity_slots").write.option("header", True).partitionBy(
+        "platform", "topic"
+    ).csv(slots)
+    rows = {r.report: r.rows for r in news.news_report_job(spark, src, slots, os.path.join(root, "out")).collect()}
+    assert len(rows) == 21
+    matrices = [name for name in rows if name.startswith("co_occ_mat_")]
+    assert len(matrices) == 8
+    for name in matrices:
+        lines = _lines(os.path.join(root, "out", "co_occ_mat", f"report={name}"))
+        header = lines[0].split(",")
+        assert header[0] == "word1_word2"
+        assert len(lines) - 1 == rows[name] == len(header) - 1
+        assert [line.split(",")[0] for line in lines[1:]] == header[1:]
+        assert all(len(line.split(",")) == len(header) for line in lines[1:])
+    counts = _lines(os.path.join(root, "out", "Title_word_count_all"))
+    assert counts[0] == "word,word_count" and len(counts) - 1 == rows["Title_word_count_all"]

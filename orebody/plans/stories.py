@@ -226,14 +226,14 @@ def candidate_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 def characteristic_matrix(incidence: DataFrame, vocab: DataFrame, chosen: DataFrame, max_columns: int = 1000) -> DataFrame:
     """Dense 0/1 matrix: one row per vocabulary feature, one column per chosen story.
 
-    ``chosen`` holds the stories (new_id) to export; their number is checked
-    against ``max_columns`` because every one becomes a column.
+    ``chosen`` holds the stories (new_id) to export; at most ``max_columns``
+    + 1 ids are fetched to the driver (they name the columns), and more than
+    ``max_columns`` is an error because every story becomes a column.
     """
     ids = chosen.select("new_id").distinct()
-    n = ids.count()
-    if n > max_columns:
-        raise ValueError(f"{n} stories exceed the {max_columns}-column limit of a dense export")
-    names = sorted(str(r[0]) for r in ids.collect())
+    names = sorted(str(r[0]) for r in ids.limit(max_columns + 1).collect())
+    if len(names) > max_columns:
+        raise ValueError(f"more than {max_columns} stories exceed the column limit of a dense export")
     held = incidence.join(ids, "new_id", "left_semi").select(
         "feature_id", F.col("new_id").cast("string").alias("story")
     )

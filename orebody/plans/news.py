@@ -226,6 +226,16 @@ def news_headline_source_top_words(spark: SparkSession, data_dir: str) -> DataFr
     return top_words(per_source, ["source"], 1, "word_count", None)
 
 
+def news_topic_daily_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News items per topic and publication day, the volume behind the per-day word counts.
+
+    Items without a day form one group per topic with a null publish_day;
+    repeated rows count each time.
+    """
+    cleaned = _cleaned(spark, data_dir)
+    return cleaned.groupBy("topic", "publish_day").agg(F.count(F.lit(1)).alias("items"))
+
+
 def news_token_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose cleaned title holds both ``The`` and ``of`` as whole words."""
     t = tokens(_cleaned(spark, data_dir), "title", "id_link", "title")
@@ -399,3 +409,5 @@ n AS (SELECT source, word, count(*) AS word_count FROM w GROUP BY ALL),
 r AS (SELECT *, rank() OVER (PARTITION BY source ORDER BY word_count DESC) AS rk FROM n)
 SELECT source, word, word_count FROM r WHERE rk = 1
 """
+
+NEWS_TOPIC_DAILY_ITEMS_SQL = _CLEANED_CTE + "SELECT topic, publish_day, count(*) AS items FROM c GROUP BY ALL"

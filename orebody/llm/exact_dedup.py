@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 DIGEST_BYTES = 32
 ENTRY = "digest binary, winner bigint, copies bigint"
+#: Stands for a missing key; smaller than any other.
+NO_KEY = -(2**63)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -111,7 +113,7 @@ def _merge_block(arrivals: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
 def entries(df: DataFrame, digest: str, locator: str) -> DataFrame:
     """One entry per distinct digest: its largest locator (the winner) and number of rows."""
     return df.groupBy(F.col(digest).alias("digest")).agg(
-        F.coalesce(F.max(locator), F.lit(-(2**63))).alias("winner"), F.count(F.lit(1)).alias("copies")
+        F.coalesce(F.max(locator), F.lit(NO_KEY)).alias("winner"), F.count(F.lit(1)).alias("copies")
     )
 
 
@@ -135,6 +137,13 @@ def merge_into_history(history: DataFrame, arrivals: DataFrame, block_rows: int
     return _blocked(arrivals, n_blocks).groupBy("block").cogroup(index.groupBy("block")).applyInPandas(_merge_block, ENTRY)
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    """Entries of all rows (_digest, _key): those up to the mean key are the history, the others arrive."""
+    cut = rows.agg(F.avg("_key")).first()[0] or 0.0
+    early = F.coalesce(F.col("_key") <= F.lit(cut), F.lit(False))
+    return merge_into_history(entries(rows.where(early), "_digest", "_key"), entries(rows.where(~early), "_digest", "_key"))
+
+
 def mark_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row's group of equal texts: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -146,12 +155,8 @@ def mark_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     staying key, all are marked as kept, as nothing tells them apart.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), text_digest(F.col(text)).alias("digest"))
-    cut = docs.agg(F.avg(key)).first()[0] or 0.0
-    early = F.coalesce(F.col("doc_id") <= F.lit(cut), F.lit(False))
-    merged = merge_into_history(
-        entries(rows.where(early), "digest", "doc_id"), entries(rows.where(~early), "digest", "doc_id")
-    )
-    keep = F.when(F.col("winner") > -(2**63), F.col("winner"))
+    merged = _merged(rows.select(F.col("digest").alias("_digest"), F.col("doc_id").alias("_key")))
+    keep = F.when(F.col("winner") > NO_KEY, F.col("winner"))
     return rows.join(merged, "digest").select(
         "doc_id",
         keep.alias("keep_id"),
@@ -167,10 +172,8 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Identical rows that share the key are reduced to one. All columns stay as
     they are; rows of a group without any key are reduced to one as well.
     """
-    marks = mark_exact_duplicates(docs, key, text)
-    gone = marks.where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    repeated = marks.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again"))
-    left = docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
-    return left.join(repeated, F.col(key).eqNullSafe(F.col("_again")), "left_anti").unionByName(
-        left.join(repeated, F.col(key).eqNullSafe(F.col("_again")), "left_semi").dropDuplicates([key, text])
+    rows = docs.withColumn("_digest", text_digest(F.col(text))).withColumn("_key", F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)))
+    winners = _merged(rows.select("_digest", F.col(key).cast("bigint").alias("_key"))).select(
+        F.col("digest").alias("_digest"), F.col("winner").alias("_key")
     )
+    return rows.join(winners, ["_digest", "_key"]).dropDuplicates(["_digest", "_key"]).select(*docs.columns)

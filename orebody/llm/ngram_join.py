@@ -225,3 +225,13 @@ def similar_text_classes(
     return read.select("doc_id", copy.alias("copy")).join(found, "copy").select(
         "doc_id", "text_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
+
+
+def drop_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """``docs`` with one document of each class: the one with the smallest key, whose rows all stay.
+
+    Rows without a key stay too. ``settings`` are those of ``similar_text_classes``.
+    """
+    classes = similar_text_classes(docs, key, text, **settings)
+    gone = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")

@@ -47,7 +47,7 @@ def token_pieces(
 
     A null text counts as empty and gives the closing id alone. ``nth`` counts
     the pieces of one length within their task ``part``. ``keep_ids`` adds the
-    ids themselves as little-endian 32-bit numbers.
+    ids themselves as little-endian 16-bit numbers, which this vocabulary fits.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,7 +61,7 @@ def token_pieces(
                 for start in range(0, len(ids), CAPACITY):
                     piece = ids[start : start + CAPACITY]
                     data = piece.tobytes()
-                    rows.append((doc_id, start, len(piece), zlib.crc32(data), len(ids), part, seen[len(piece)], data))
+                    rows.append((doc_id, start, len(piece), zlib.crc32(data), len(ids), part, seen[len(piece)], piece.astype("<u2").tobytes()))
                     seen[len(piece)] += 1
             made = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth", "ids"])
             made["doc_id"] = made["doc_id"].astype("Int64")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orebody.llm import exact_dedup, html_text, ngram_join, packing, quality, repeated_text, sharding, topk, url_filter
+from orebody.llm import exact_dedup, html_text, ngram_join, packing, piece_encoding, quality, repeated_text, sharding, topk, url_filter
 from orebody.session import table
 
 #: Sites and sections whose pages are let in or kept out.
@@ -24,6 +24,13 @@ URL_RULES = (
 N_SHARDS = 40
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids, with the text that these give back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_encoding.encode_texts(table(spark, data_dir, "documents"), model)
+    return encoded.withColumn("decoded", piece_encoding.decode_ids(F.col("ids"), model))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, each with its place in a training sequence."""
     return packing.pack_documents(table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])

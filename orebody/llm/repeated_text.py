@@ -28,6 +28,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orebody.session import materialize, scratch_path
 
@@ -273,3 +274,24 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     schema = "record string, doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     done = texts.groupBy("block").cogroup(known.union(found).groupBy("block")).applyInPandas(cut, schema)
     return done.withColumn("doc_id", F.when(F.col("doc_id") != int(LAST), F.col("doc_id")))
+
+
+def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", length: str | None = None) -> DataFrame:
+    """``docs`` with each text cut to what ``remove_repeated_text`` leaves of it.
+
+    Bytes of characters that a cut goes through are dropped. ``length`` names a
+    column of character counts to renew. Texts that nothing is left of stay, as
+    empty ones; null texts become empty.
+    """
+    cut = remove_repeated_text(docs, key, text)
+
+    @F.pandas_udf("string")
+    def readable(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: data.decode("utf-8", "ignore"))
+
+    others = StructType([field for field in docs.schema if field.name != text])
+    record = F.from_json("record", others)
+    rows = cut.select(*[record[c].alias(c) for c in others.names], readable("kept").alias(text))
+    if length in docs.columns:
+        rows = rows.withColumn(length, F.length(text).cast(docs.schema[length].dataType))
+    return rows.select(*docs.columns)

@@ -152,20 +152,22 @@ def similar_text_classes(
 
     Two texts are linked if their sets of word ``n``-grams have a Jaccard
     similarity of ``threshold`` or more; a class is what links connect.
-    ``text_id`` is the smallest key of equal word sequences, ``class_id`` that
+    ``text_id`` is the smallest key of texts equal but for case, ``class_id`` that
     of the class. ``n_links`` counts the verified links that hold a text in its
     class: at least one if it has any, but not all within a large group.
-    Texts shorter than ``n`` words are one n-gram; texts without words only
-    match each other. Rows with a null key are left out. Repeated rows stay.
+    Texts shorter than ``n`` words are one n-gram; texts without words have
+    no links. Rows with a null key are left out. Repeated rows stay.
     """
     bands, rows = choose_bands(threshold, recall)
-    read = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("doc_id"), normal_words(F.col(text)).alias("words"))
-    copy = F.unhex(F.md5(F.array_join("words", " ")))
-    hashed = F.transform("words", lambda w: F.xxhash64(w))
+    read = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    copy = F.unhex(F.md5(F.lower(F.coalesce("text", F.lit("")))))
+    hashed = F.transform(normal_words(F.col("text")), lambda w: F.xxhash64(w))
+    copies = materialize(read.select("doc_id", copy.alias("copy")))
+    texts = copies.groupBy("copy").agg(F.min("doc_id").alias("text_id"))
+
     signed = read.select("doc_id", copy.alias("copy"), hashed.alias("words")).mapInPandas(
         _signatures(n, bands, rows), "doc_id bigint, copy binary, grams int, keys array<bigint>"
     )
-    texts = materialize(read.select("doc_id", copy.alias("copy")).groupBy("copy").agg(F.min("doc_id").alias("text_id")))
     members = stage_table(
         signed.select(F.explode("keys").alias("bucket"), "copy", "doc_id", "grams")
         .groupBy("bucket", "copy")
@@ -175,7 +177,7 @@ def similar_text_classes(
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = stage_table(members.join(sizes, "bucket").drop("copy"), "candidates")
     weights = met.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    centres = (
+    centres = materialize(
         met.join(weights, "doc_id")
         .groupBy("bucket")
         .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("low"), "grams")).alias("top"))
@@ -185,35 +187,35 @@ def similar_text_classes(
     pairs = met.join(centres, "bucket").where(close & (F.col("doc_id") != F.col("centre")))
     pairs = pairs.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
 
-    @F.pandas_udf("array<bigint>")
-    def gram_set(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: ngrams(w, n).view(np.int64))
+    def gram_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "set": [ngrams(w, n).view(np.int64) for w in batch["words"]]})
 
-    sets = stage_table(
-        read.join(met.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", gram_set(hashed).alias("set")).dropDuplicates(["doc_id"]),
-        "ngrams",
-    )
+    # Only the texts move here, not their words; rows that repeat a key count once.
+    candidates = read.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = candidates.select("doc_id", hashed.alias("words")).mapInPandas(gram_sets, "doc_id bigint, set array<bigint>")
+    sets = stage_table(sets.dropDuplicates(["doc_id"]), "ngrams")
 
     def with_set(df: DataFrame, side: str) -> DataFrame:
         return df.join(sets.select(F.col("doc_id").alias(side), F.col("set").alias(f"grams_{side}")), side)
 
     links = materialize(with_set(with_set(pairs, "a"), "b").mapInPandas(_verify(threshold), "a bigint, b bigint"))
     reached = connected_components(links)
-    labelled = met.join(reached, F.col("doc_id") == F.col("node"), "left").select(
+    labelled = met.where("size > 2").join(reached, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "size", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_members = labelled.where("size > 2").join(mixed.select("bucket"), "bucket").join(centres.select("bucket", "centre"), "bucket")
-    home = reached.select(F.col("node").alias("centre"), F.col("component").alias("home"))
+    # What a centre doesn't reach is compared with its whole bucket, where that spans several components.
+    homes = centres.join(reached, F.col("centre") == F.col("node"), "left").select("bucket", F.coalesce("component", "centre").alias("home"))
+    away = labelled.join(homes, "bucket").withColumn("asks", F.col("component") != F.col("home"))
+    mixed = away.where("asks").select("bucket").distinct()
     split = F.ceil(F.col("size") / BLOCK).cast("int")
     own, others = F.pmod(F.xxhash64("doc_id"), split).cast("int"), F.explode(F.sequence(F.lit(0), split - 1))
     columns = ["bucket", "doc_id", "component"]
+    open_members = materialize(away.join(mixed, "bucket", "left_semi"))
     held = open_members.select(*columns, own.alias("i"), others.alias("j"), F.lit(False).alias("asks"))
-    asks = open_members.join(home, "centre", "left").where(F.col("component") != F.coalesce("home", "centre"))
-    asks = asks.select(*columns, others.alias("i"), own.alias("j"), F.lit(True).alias("asks"))
+    asked = open_members.where("asks").select(*columns, others.alias("i"), own.alias("j"), "asks")
     further = (
-        held.join(asks.select("bucket", "j").distinct(), ["bucket", "j"], "left_semi")
-        .unionByName(asks)
+        held.unionByName(asked)
         .join(sets, "doc_id")
         .groupBy("bucket", "i", "j")
         .applyInPandas(_compare(threshold), "a bigint, b bigint")
@@ -222,7 +224,7 @@ def similar_text_classes(
     classes = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     found = texts.join(classes.join(degree, "node"), F.col("text_id") == F.col("node"), "left")
-    return read.select("doc_id", copy.alias("copy")).join(found, "copy").select(
+    return copies.join(found, "copy").select(
         "doc_id", "text_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIGEST_BYTES = 32
+#: Pilots tried at once.
+PILOTS = 32
 ENTRY = "digest binary, winner bigint, copies bigint"
 #: Stands for a missing key; smaller than any other.
 NO_KEY = -(2**63)
@@ -41,34 +43,37 @@ def _words(rows: np.ndarray) -> np.ndarray:
 
 def _slot(words: np.ndarray, pilot: np.ndarray, n: int) -> np.ndarray:
     """The slot of digests with these pilots; a negative pilot names its slot outright."""
-    mixed = (words[:, 2] + pilot.astype(np.uint64) * (words[:, 3] | np.uint64(1))) >> np.uint64(11)
+    mixed = (words[..., 2] + pilot.astype(np.uint64) * (words[..., 3] | np.uint64(1))) >> np.uint64(11)
     return np.where(pilot < 0, -pilot - 1, (mixed % np.uint64(n)).astype(np.int64))
 
 
 def build_slots(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pilots and slots of a minimal perfect hash over distinct digests.
 
-    Digests fall into groups of about four. The largest groups come first and
+    Digests fall into groups of about two. The largest groups come first and
     each tries pilots until all its digests hit free slots; a lone digest takes
     the next free slot, which its pilot then names.
     """
     n, words = len(digests), _words(digests)
-    group = (words[:, 1] % np.uint64(max(1, n // 4))).astype(np.int64)
+    group = (words[:, 1] % np.uint64(max(1, n // 2))).astype(np.int64)
     order = np.argsort(group, kind="stable")
     starts = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0])
     members = np.split(order, starts[1:])
-    pilots, slots = np.zeros(max(1, n // 4), dtype=np.int64), np.zeros(n, dtype=np.int64)
+    pilots, slots = np.zeros(max(1, n // 2), dtype=np.int64), np.zeros(n, dtype=np.int64)
     free = np.ones(n, dtype=bool)
     lone = [m for m in members if len(m) == 1]
     for m in sorted((m for m in members if len(m) > 1), key=len, reverse=True):
-        pilot = 0
+        first = 0
         while True:
-            at = _slot(words[m], np.full(len(m), pilot), n)
-            if free[at].all() and len(set(at.tolist())) == len(m):
+            tried = np.arange(first, first + PILOTS)[:, None]
+            at = np.sort(_slot(words[m][None], tried, n), axis=1)
+            fits = free[at].all(axis=1) & (np.diff(at, axis=1) > 0).all(axis=1)
+            if fits.any():
                 break
-            pilot += 1
-        pilots[group[m[0]]], slots[m] = pilot, at
-        free[at] = False
+            first += PILOTS
+        pilots[group[m[0]]] = first + int(fits.argmax())
+        slots[m] = _slot(words[m], pilots[group[m]], n)
+        free[slots[m]] = False
     for m, at in zip(lone, np.flatnonzero(free), strict=True):
         pilots[group[m[0]]], slots[m] = -at - 1, at
     return pilots, slots

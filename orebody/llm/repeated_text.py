@@ -34,10 +34,10 @@ from orebody.session import materialize, scratch_path
 
 #: Length in bytes of the strings compared, and of the samples inside them.
 WIDTH, SAMPLE = 50, 24
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 LAST = np.iinfo(np.int64).max
 TEXTS = "block bigint, ids binary, sizes binary, text binary, carry array<string>"
-KEYS = "bucket int, block bigint, keys binary, docs binary"
+KEYS = "bucket int, block bigint, keys binary, docs binary, first_doc bigint"
 SAMPLED, STARTS = 1, 2
 ANSWERS = "block bigint, round int, bucket int, answers binary"
 #: Bits of an answer: another block holds the key; one with a smaller document does.
@@ -101,18 +101,19 @@ class Sorted:
         """The keys as one row for each bucket; buckets are ranges of keys."""
         bucket = ((self.keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
         cuts = np.searchsorted(bucket, np.arange(n_buckets + 1, dtype=np.uint64))
+        first = int(docs.min()) if len(docs) else 0  # a block's documents are mostly close to each other
         rows = [
-            (b, block, _planes(np.diff(self.keys[i:j], prepend=np.uint64(0))), _planes(docs[i:j]))
+            (b, block, _planes(np.diff(self.keys[i:j], prepend=np.uint64(0))), _planes(docs[i:j] - first), first)
             for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             if i < j
         ]
-        return pd.DataFrame(rows, columns=["bucket", "block", "keys", "docs"])
+        return pd.DataFrame(rows, columns=["bucket", "block", "keys", "docs", "first_doc"])
 
 
 class Block:
     """The texts of one block end to end, with what is known of every string of WIDTH bytes that starts in them."""
 
-    def __init__(self, row) -> None:
+    def __init__(self, row, spare_bits: int) -> None:
         self.number = int(row.block)
         self.ids, self.sizes = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.sizes, "<i8")
         raw = zstandard.decompress(row.text, max_output_size=int(self.sizes.sum()) + WIDTH)
@@ -133,7 +134,9 @@ class Block:
         kept = fits[self.run_starts]
         self.run_starts, self.run_ends = self.run_starts[kept], self.run_ends[kept]
         self.run_docs = doc[self.run_starts]
-        self.samples = Sorted(least[self.run_starts], self.ids[self.run_docs])
+        # Two different samples may look alike: that only costs a needless comparison later.
+        named = least[self.run_starts] >> np.uint64(spare_bits) << np.uint64(spare_bits)
+        self.samples = Sorted(named, self.ids[self.run_docs])
         whole = [int.from_bytes(hashlib.blake2b(self.text(i), digest_size=8).digest(), "little") for i in range(len(self.ids))]
         self.whole = Sorted(np.array(whole, dtype=np.uint64), self.ids)
 
@@ -142,7 +145,7 @@ class Block:
 
     def ask_samples(self, n_buckets: int) -> Iterator[pd.DataFrame]:
         """Whole texts are asked for in buckets of their own, below zero."""
-        yield self.samples.rows(self.number, np.zeros(len(self.samples.keys)), n_buckets)
+        yield self.samples.rows(self.number, np.zeros(len(self.samples.keys), dtype=np.int64), n_buckets)
         yield self.whole.rows(self.number, self.whole.least, n_buckets).assign(bucket=lambda d: -1 - d["bucket"])
 
     def learn_samples(self, answers: pd.DataFrame) -> None:
@@ -180,7 +183,7 @@ def _answer(round_: int):
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         """For each key that blocks sent to this bucket, who else holds it."""
         parts = [np.cumsum(_unplanes(k), dtype=np.uint64) for k in rows["keys"]]
-        docs = np.concatenate([_unplanes(d).view(np.int64) for d in rows["docs"]])
+        docs = np.concatenate([_unplanes(d).view(np.int64) + f for d, f in zip(rows["docs"], rows["first_doc"], strict=True)])
         held = Sorted(np.concatenate(parts), docs)
         several = np.bincount(held.place, minlength=len(held.keys)) > 1
         codes = several[held.place] * ELSEWHERE + (held.least[held.place] < docs) * EARLIER
@@ -244,20 +247,23 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     written = rows.mapInPandas(_blocks, TEXTS).write.bucketBy(buckets, "block").option("path", scratch_path(spark, "text-blocks"))
     written.option("compression", "none").saveAsTable(name)
     texts = spark.table(name)
-    n_buckets = max(1, texts.count() // 2)
+    n_blocks = texts.count()
+    n_buckets = max(1, n_blocks // 4)
+    # Samples keep ten bits more than it takes to number every byte: one in many thousands looks like another.
+    spare_bits = max(0, 64 - 10 - (n_blocks * BLOCK_BYTES).bit_length())
 
     def ask_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield from Block(row).ask_samples(n_buckets)
+                yield from Block(row, spare_bits).ask_samples(n_buckets)
 
     def ask_strings(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own = Block(next(block.itertuples()))
+        own = Block(next(block.itertuples()), spare_bits)
         own.learn_samples(answers)
         return own.shared.rows(own.number, own.shared.least, n_buckets)
 
     def cut(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own = Block(next(block.itertuples()))
+        own = Block(next(block.itertuples()), spare_bits)
         own.learn_samples(answers[answers["round"] == SAMPLED])
         gone = own.removed(answers[answers["round"] == STARTS])
         out = []

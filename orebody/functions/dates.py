@@ -13,7 +13,7 @@ ARTICLE_DATE_SHAPE = r"^[A-Za-z]+ \d{1,2}, \d{4}\z"
 ARTICLE_DATE_FORMAT = "MMMM d, yyyy"
 FALLBACK_DAY = _dt.date(1970, 1, 1)
 
-NEWS_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_SHAPE = r"\d-\d{1,2}[ T]\d"
 
 
 def _col(c) -> Column:
@@ -41,7 +41,12 @@ def date_repair_reason(c) -> Column:
     )
 
 
-def day_key(c, fmt: str = NEWS_TIMESTAMP_FORMAT) -> Column:
-    """The ``yyyy-MM-dd`` day of a timestamp string, null when it is not a timestamp."""
+def day_key(c) -> Column:
+    """The ``yyyy-MM-dd`` day of a timestamp string, null when it is not a timestamp.
+
+    Date and time may be parted by a space or ``T``, and seconds may have a
+    fraction. A date without a time is no timestamp.
+    """
     c = _col(c)
-    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.substring(c, 1, 10))
+    day = c.try_cast("timestamp_ntz").cast("date").cast("string")
+    return F.when(c.rlike(TIMESTAMP_SHAPE), day)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,13 +27,14 @@ def subgroup_share(
 ) -> DataFrame:
     """Rows per (key, subkey) and their percentage of the key's rows.
 
-    Counting first shrinks the data to one row per pair; the key totals then
-    come from a window over those counts.
+    Both are counted before they are shuffled, and the totals are joined to
+    the pairs, so a key with most of the rows needs no task of its own. Null
+    keys and subkeys form groups.
     """
     counts = df.groupBy(key, subkey).agg(F.count(F.lit(1)).alias(count))
-    total = F.sum(count).over(Window.partitionBy(key))
-    return counts.withColumn(group_count, total).withColumn(
-        "percentage", F.col(count) / F.col(group_count) * 100
+    totals = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias(group_count))
+    return counts.join(totals, F.col(key).eqNullSafe(F.col("_key"))).select(
+        key, subkey, count, group_count, (F.col(count) / F.col(group_count) * 100).alias("percentage")
     )
 
 

@@ -39,13 +39,13 @@ def shingle_universe(incidence: DataFrame) -> DataFrame:
 
 
 def containment_incidence(
-    docs: DataFrame, id_col: str, tokens_col: str, universe: DataFrame
+    docs: DataFrame, id_col: str, tokens_col: str, universe: DataFrame, k: int = 3
 ) -> DataFrame:
     """(doc, shingle) whenever every word of the shingle occurs somewhere in the doc.
 
     Each shingle is joined to the documents holding its rarest word (fewest
     documents, ties by word), then kept only where the documents also hold
-    its other words (two semi-joins on (doc, word)). Joining on the rarest
+    its other words (a semi-join on (doc, word) for each of the ``k`` - 1). Joining on the rarest
     word keeps the candidate rows close to the output size. Each (doc,
     shingle) is produced once.
     """
@@ -63,11 +63,10 @@ def containment_incidence(
     cand = rarest.select(
         "shingle",
         "_rare",
-        F.coalesce(F.get(others, 0), F.col("_rare")).alias("_o1"),
-        F.coalesce(F.get(others, 1), F.col("_rare")).alias("_o2"),
+        *[F.coalesce(F.get(others, i), F.col("_rare")).alias(f"_o{i}") for i in range(k - 1)],
     )
     hits = cand.join(words.withColumnRenamed("_word", "_rare"), "_rare")
-    for other in ("_o1", "_o2"):
+    for other in [f"_o{i}" for i in range(k - 1)]:
         hits = hits.join(
             words.withColumnRenamed("_word", other),
             ["_doc", other],

@@ -17,9 +17,9 @@ from orebody.functions.text import tokenize_nonword
 from orebody.operators.cleaning import filter_keyword
 from orebody.operators.shares import group_share, subgroup_share
 from orebody.operators.words import word_counts
-from orebody.session import stage_table, table
+from orebody.session import scratch_path, stage_table, table
 from orebody.sources.delimited import read_inferred
-from orebody.sources.sinks import observed_rows, record_line, write_lines
+from orebody.sources.sinks import observed_rows, record_line, write_lines, write_reports
 
 KEYWORD = "space"
 
@@ -143,9 +143,10 @@ def article_keyword_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_records(_articles(spark, data_dir))
 
 
-def article_share_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day and author shares rendered as text lines."""
-    return share_lines(_articles(spark, data_dir))
+def article_share_report_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Day and author shares as text lines, each report written under ``out_path`` (by default in the shared folder)."""
+    lines = stage_table(share_lines(_articles(spark, data_dir)), "share-lines")
+    return write_reports(lines, out_path or scratch_path(spark, "share-reports"))
 
 
 def article_report_job(spark: SparkSession, articles_csv: str, out_dir: str) -> DataFrame:

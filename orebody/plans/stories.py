@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orebody.functions.hashing import universal_coefficients
 from orebody.functions.text import clean_text, strip_non_letters, tokenize_whitespace, word_shingles
+from orebody.operators.index import with_dense_index
 from orebody.operators.lsh import band_jaccard_pairs, exact_band_pairs, pair_jaccard
 from orebody.operators.minhash import permutation_signatures, universal_signatures
 from orebody.operators.shingles import (
@@ -92,6 +93,8 @@ class Hashing:
     vocabulary_size: int
     signatures: DataFrame
     pairs: DataFrame
+    num_hashes: int = HASHES
+    bands: int = BANDS
 
 
 def hashing_pipeline(
@@ -115,7 +118,7 @@ def hashing_pipeline(
     a, b = universal_coefficients(num_hashes, seed)
     signatures = materialize(universal_signatures(incidence, cleaned, "new_id", a, b, m))
     pairs = exact_band_pairs(signatures, "new_id", num_hashes, bands)
-    return Hashing(cleaned, incidence, m, signatures, pairs)
+    return Hashing(cleaned, incidence, m, signatures, pairs, num_hashes, bands)
 
 
 # Permutation pipeline.
@@ -154,7 +157,7 @@ def permutation_pipeline(
         shingle_universe(adjacent_incidence(tokens, "new_id", "tokens", k)), "shingle", "shingle_id"
     )
     m = universe.count()
-    incidence = containment_incidence(tokens, "new_id", "tokens", universe.select("shingle"))
+    incidence = containment_incidence(tokens, "new_id", "tokens", universe.select("shingle"), k)
     indexed = incidence.join(universe, "shingle")
     signatures = materialize(
         permutation_signatures(indexed, tokens, "new_id", m, num_hashes, seed, index_col="shingle_id")
@@ -205,11 +208,9 @@ def exact_band_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def featured_pairs(run: Hashing) -> DataFrame:
     """Candidate pairs in which both stories have at least one feature."""
     featured = run.incidence.select("new_id").distinct()
-    return (
-        run.pairs.join(featured.withColumnRenamed("new_id", "doc1"), "doc1", "left_semi")
-        .join(featured.withColumnRenamed("new_id", "doc2"), "doc2", "left_semi")
-        .select("doc1", "doc2")
-    )
+    # Stories without features share one signature: they go before any pairs are made.
+    signed = run.signatures.join(featured, "new_id", "left_semi")
+    return exact_band_pairs(signed, "new_id", run.num_hashes, run.bands).select("doc1", "doc2")
 
 
 def exact_band_pairs_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,24 +224,25 @@ def candidate_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_jaccard(run.pairs, run.incidence, "new_id", "feature_id")
 
 
-def characteristic_matrix(incidence: DataFrame, vocab: DataFrame, chosen: DataFrame, max_columns: int = 1000) -> DataFrame:
-    """Dense 0/1 matrix: one row per vocabulary feature, one column per chosen story.
+def characteristic_matrix(incidence: DataFrame, vocab: DataFrame, chosen: DataFrame, width: int = 256) -> DataFrame:
+    """Dense 0/1 matrix of vocabulary features by chosen stories, in blocks of ``width`` stories.
 
-    ``chosen`` holds the stories (new_id) to export; at most ``max_columns``
-    + 1 ids are fetched to the driver (they name the columns), and more than
-    ``max_columns`` is an error because every story becomes a column.
+    One row per block and feature: ``block``, ``stories`` (the block's new_ids
+    in ascending order, the columns of its matrix), ``feature_id``, ``feature``
+    and ``presence``, one 0 or 1 for each of the stories. Any number of stories
+    can be chosen; a row never holds more than one block of them.
     """
-    ids = chosen.select("new_id").distinct()
-    names = sorted(str(r[0]) for r in ids.limit(max_columns + 1).collect())
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} stories exceed the column limit of a dense export")
-    held = incidence.join(ids, "new_id", "left_semi").select(
-        "feature_id", F.col("new_id").cast("string").alias("story")
-    )
-    cells = held.groupBy("feature_id").pivot("story", names).agg(F.lit(1))
-    return vocab.join(cells, "feature_id", "left").select(
-        "feature_id", "feature", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(c) for c in names]
+    placed = with_dense_index(chosen.select("new_id").distinct(), "new_id", "place").select(
+        "new_id", F.floor(F.col("place") / width).alias("block"), (F.col("place") % width).cast("int").alias("column")
     )
+    headers = placed.groupBy("block").agg(F.sort_array(F.collect_list("new_id")).alias("stories"))
+    held = incidence.join(placed, "new_id").groupBy("block", "feature_id").agg(F.collect_set("column").alias("ones"))
+    n_blocks = headers.count()
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))) if n_blocks else F.explode(F.array().cast("array<bigint>"))
+    cells = vocab.select("feature_id", "feature", every.alias("block")).join(held, ["block", "feature_id"], "left")
+    ones = F.coalesce("ones", F.array().cast("array<int>"))
+    presence = F.transform("stories", lambda _, i: F.array_contains(ones, i).cast("tinyint"))
+    return cells.join(headers, "block").select("block", "stories", "feature_id", "feature", presence.alias("presence"))
 
 
 def characteristic_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:

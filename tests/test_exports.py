@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from conftest import sf_dir
 
-from orebody.plans import news, popularity, power, stories
+from pyspark.sql import functions as F
+
+from orebody.plans import articles, news, popularity, power, sgml, stories
 
 SCALE = "sf0.01"
 
@@ -45,14 +47,41 @@ def test_cooccurrence_matrix_is_square_symmetric_and_zero_filled(spark):
 
 def test_characteristic_matrix_columns_hold_each_story_features(spark):
     matrix = stories.characteristic_matrix_export(spark, sf_dir(SCALE))
-    story_cols = [c for c in matrix.columns if c not in ("feature_id", "feature")]
     rows = matrix.collect()
     incidence = stories.story_term_incidence(spark, sf_dir(SCALE)).collect()
-    assert len(rows) == len({r.feature for r in incidence})
-    for c in story_cols:
-        held = {r.feature for r in incidence if str(r.new_id) == c}
-        assert {r.feature for r in rows if r[c] == 1} == held
-        assert all(r[c] in (0, 1) for r in rows)
+    chosen = {s for r in rows for s in r.stories}
+    assert len(rows) == len({r.feature for r in incidence}) * len({r.block for r in rows})
+    assert all(len(r.presence) == len(r.stories) and set(r.presence) <= {0, 1} for r in rows)
+    held = {(s, r.feature) for r in rows for s, one in zip(r.stories, r.presence) if one}
+    assert held == {(r.new_id, r.feature) for r in incidence if r.new_id in chosen}
+
+
+def test_characteristic_matrix_takes_more_stories_than_a_block(spark):
+    held = [(s, s % 3, f"f{s % 3}") for s in range(10)]
+    incidence = spark.createDataFrame(held, "new_id long, feature_id long, feature string")
+    vocab = incidence.select("feature_id", "feature").distinct()
+    rows = stories.characteristic_matrix(incidence, vocab, incidence, width=4).collect()
+    assert len(rows) == 9 and {s for r in rows for s in r.stories} == set(range(10))
+    got = {(s, r.feature_id, r.feature) for r in rows for s, one in zip(r.stories, r.presence) if one}
+    assert got == set(held)
+
+
+def test_reports_are_written_as_returned(spark, tmp_path):
+    for query, name in ((power.power_report_lines, "p"), (articles.article_share_report_lines, "a")):
+        lines = query(spark, sf_dir(SCALE), str(tmp_path / name))
+        back = spark.read.text(str(tmp_path / name)).select("report", "value").collect()
+        assert sorted(map(tuple, back)) == sorted(map(tuple, lines.select("report", "line").collect()))
+    pairs = sgml.sgml_near_dup_hashing(spark, sf_dir(SCALE), str(tmp_path / "s"))
+    back = spark.read.csv(str(tmp_path / "s"), header=True, inferSchema=True)
+    assert back.columns == ["Document1", "Document2"] and back.count() == pairs.count()
+
+
+def test_hourly_profile_weighs_up_to_the_overall_mean(spark):
+    hours = power.power_meter_hourly_profile(spark, sf_dir(SCALE)).collect()
+    days = power.power_readings_cleaned(spark, sf_dir(SCALE))
+    counts = {(r[0], r[1]): r[2] for r in days.groupBy("meter_id", F.substring("time", 1, 2).cast("int").alias("h")).count().collect()}
+    mean = sum(r.avg_voltage * counts[r.meter_id, r.hour] for r in hours) / sum(counts.values())
+    assert abs(mean - days.agg(F.avg(F.col("voltage").cast("double"))).first()[0]) < 1e-9 * mean
 
 
 def test_power_text_outputs(spark):

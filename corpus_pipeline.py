@@ -14,32 +14,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orebody.llm import exact_dedup, ngram_join, packing, quality, repeated_text
+from orebody.llm.batches import small_batches
 from orebody.session import stage_table, table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    small_batches(spark)
     model = quality.train_quality(docs, table(spark, sf_dir, "labels"))
     return quality.score_quality(docs, model, score="_score").where("_score >= 0.5").select(*docs.columns)
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    small_batches(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies: the one with the smallest id."""
+    small_batches(spark)
     return ngram_join.drop_similar_texts(docs)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds out of every text."""
+    small_batches(spark)
     return repeated_text.cut_repeated_text(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place them in sequences of at most 1024 ids."""
+    small_batches(spark)
     return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], keep_ids=True)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orebody.llm import exact_dedup, html_text, ngram_join, packing, piece_encoding, quality, repeated_text, sharding, topk, url_filter
+from orebody.llm.batches import small_batches
 from orebody.session import table
 
 #: Sites and sections whose pages are let in or kept out.
@@ -26,6 +27,7 @@ N_SHARDS = 40
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as SentencePiece ids, with the text that these give back."""
+    small_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = piece_encoding.encode_texts(table(spark, data_dir, "documents"), model)
     return encoded.withColumn("decoded", piece_encoding.decode_ids(F.col("ids"), model))
@@ -33,16 +35,19 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, each with its place in a training sequence."""
+    small_batches(spark)
     return packing.pack_documents(table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
+    small_batches(spark)
     return exact_dedup.mark_exact_duplicates(table(spark, data_dir, "documents"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
+    small_batches(spark)
     return html_text.main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -63,11 +68,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies and the links that hold it there."""
+    small_batches(spark)
     return ngram_join.similar_text_classes(table(spark, data_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from the labels outside the held-out third."""
+    small_batches(spark)
     docs = table(spark, data_dir, "documents")
     model = quality.train_quality(docs, table(spark, data_dir, "labels"))
     scored = quality.score_quality(docs.select("doc_id", "text"), model, score="score")
@@ -81,6 +88,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings that earlier documents hold."""
+    small_batches(spark)
     cut = repeated_text.remove_repeated_text(table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 

@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding as relational operations.
 
-Texts are cut into words that no piece crosses, and every distinct word is
-encoded once. Its substrings, up to the longest piece, join the piece table;
-the matches are the edges of the word's lattice. One fold over a word's edges
-then picks the path. The vocabularies supported are byte-pair ones, whose path is
+Texts are dealt into blocks of a few megabytes and cut into words wherever no
+piece holds both neighbours; every distinct word of a block is encoded once. Its substrings, up to
+the longest piece, join the piece table; the matches are the edges of the word's
+lattice. One fold over a word's edges then picks the path. The texts move once,
+and their words never leave the block. The vocabularies supported are byte-pair ones, whose path is
 not that of the best total score but that of the merges in order of rank: an
 edge is taken if both its ends are still cuts, and it removes the cuts inside.
 """
@@ -11,12 +12,21 @@ edge is taken if both its ends are still cuts, and it removes the cuts inside.
 from __future__ import annotations
 
 import json
-
+import math
+import re
+from collections.abc import Iterator
+from functools import cache
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 WORD = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
+#: Bytes of text that share one list of encoded words.
+BLOCK_BYTES = 4 << 20
 
 
 def _model(path: str):
@@ -34,23 +44,23 @@ def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, first_byte_id: int) -> DataFrame:
-    """``word, ids`` for distinct, non-empty words; characters without a piece become their UTF-8 bytes."""
+    """``block, word, ids`` for distinct, non-empty words; characters without a piece become their UTF-8 bytes."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
     parts = (
-        words.select("word", F.posexplode(F.split("word", "")).alias("i", "_"))
+        words.select("block", "word", F.posexplode(F.split("word", "")).alias("i", "_"))
         .where("_ <> ''")
-        .select("word", "i", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("i")))).alias("n"))
-        .select("word", "i", (F.col("i") + F.col("n")).alias("j"), F.substring("word", F.col("i") + 1, F.col("n")).alias("piece"))
+        .select("block", "word", "i", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("i")))).alias("n"))
+        .select("block", "word", "i", (F.col("i") + F.col("n")).alias("j"), F.substring("word", F.col("i") + 1, F.col("n")).alias("piece"))
     )
     # The vocabulary has a fixed size, tens of thousands of short pieces.
     edges = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or j = i + 1")
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("rank", "i", "j", "id"))).alias("edges"))
+    lattice = edges.groupBy("block", "word").agg(F.sort_array(F.collect_list(F.struct("rank", "i", "j", "id"))).alias("edges"))
 
     def take(cuts: Column, edge: Column) -> Column:
         inside = F.filter(cuts, lambda c: (c <= edge["i"]) | (c >= edge["j"]))
         return F.when(F.array_contains(cuts, edge["i"]) & F.array_contains(cuts, edge["j"]), inside).otherwise(cuts)
 
-    path = lattice.select("word", "edges", F.aggregate("edges", F.sequence(F.lit(0), F.length("word")), take).alias("cuts"))
+    path = lattice.select("block", "word", "edges", F.aggregate("edges", F.sequence(F.lit(0), F.length("word")), take).alias("cuts"))
 
     def ids_of(k: Column) -> Column:
         begin, end = F.element_at("cuts", k), F.element_at("cuts", k + 1)
@@ -62,33 +72,62 @@ def encode_words(words: DataFrame, pieces: DataFrame, first_byte_id: int) -> Dat
         )
         return F.when(known.isNotNull(), F.array(known)).otherwise(as_bytes)
 
-    return path.select("word", F.flatten(F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), ids_of)).alias("ids"))
+    return path.select("block", "word", F.flatten(F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), ids_of)).alias("ids"))
+
+
+def _spaced_words(text: str | None) -> list[str]:
+    return re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def _cut(word: str, pairs: set[str]) -> Iterator[str]:
+    """A word between white space, cut where its neighbours aren't in ``pairs``."""
+    begin = 0
+    for i in range(1, len(word)):
+        if word[i - 1 : i + 1] not in pairs:
+            yield word[begin:i]
+            begin = i
+    yield word[begin:]
+
+
+def _distinct_words(pairs: set[str]):
+    def distinct(texts: pa.Table) -> pa.Table:
+        spaced = set().union(*(_spaced_words(text.as_py()) for text in texts["text"]))
+        words = {part for word in spaced for part in _cut(word, pairs)}
+        return pa.table({"block": pa.repeat(texts["block"][0], len(words)), "word": pa.array(words, pa.string())})
+
+    return distinct
+
+
+def _spell(pairs: set[str]):
+    def spell(texts: pa.Table, words: pa.Table) -> pa.Table:
+        known = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist(), strict=True))
+        ids_of = cache(lambda word: [i for part in _cut(word, pairs) for i in known[part]])
+        found = [np.fromiter(chain.from_iterable(map(ids_of, _spaced_words(text.as_py()))), np.int32) for text in texts["text"]]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        ids = np.concatenate(found or [np.empty(0, np.int32)])
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(ends, ids)})
+
+    return spell
 
 
 def encode_texts(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, ids``: each text's ids, the same as the model's own encoder gives.
 
     Null and empty texts have no ids. Repeated rows, keys and null keys are
-    kept as they are. An empty table gives an empty one.
+    kept as they are. An empty table gives an empty one. Rows are dealt by their
+    place in ``docs``, so that must be a table read from files.
     """
     model = _model(model_path)
-    spaced = F.concat(F.lit(SPACE), F.translate(F.col(text), " ", SPACE))
-    words = F.when(F.length(F.col(text)) > 0, F.regexp_extract_all(spaced, F.lit(WORD), F.lit(0)))
-    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.xxhash64(text, F.length(text)).alias("text_id"), words.alias("words"))
-    placed = rows.select("doc_id", "text_id", F.posexplode_outer("words").alias("at", "word"))
+    total = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.ceil(total / BLOCK_BYTES) or 1))
+    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"), block.alias("block")).groupBy("block")
     pieces = piece_table(docs.sparkSession, model_path)
-    encoded = encode_words(placed.select("word").where("word is not null").distinct(), pieces, model.piece_to_id("<0x00>"))
-    # Rows that repeat key and text send the same words: those count once, and the first word tells how many rows there are.
-    return (
-        placed.join(encoded, "word", "left")
-        .groupBy("doc_id", "text_id")
-        .agg(
-            F.collect_set(F.when(F.col("at").isNotNull(), F.struct("at", "ids"))).alias("words"),
-            F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("times"),
-        )
-        .select("doc_id", F.flatten(F.transform(F.sort_array("words"), lambda w: w["ids"])).alias("ids"), F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_"))
-        .drop("_")
-    )
+    # Two characters each, so a few thousand at most.
+    pairs = {piece[i : i + 2] for (piece,) in pieces.select("piece").collect() for i in range(len(piece) - 1)}
+    # Dealt by block before the words grow into edges, the ids are already where the texts are.
+    words = rows.applyInArrow(_distinct_words(pairs), "block bigint, word string").repartition("block")
+    encoded = encode_words(words, pieces, model.piece_to_id("<0x00>"))
+    return rows.cogroup(encoded.groupBy("block")).applyInArrow(_spell(pairs), "doc_id bigint, ids array<int>")
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orebody.operators.joins import broadcast_if_small
 
 
 def word_counts(
@@ -61,30 +60,28 @@ def cooccurrence(
 ) -> DataFrame:
     """For each group's vocabulary, how many rows hold each ordered pair of its words.
 
-    ``vocab`` holds (group_col, word). Rows of every group are counted unless
-    ``within_group``, which counts only rows of the vocabulary's own group.
-    Each row's distinct words are matched against the vocabulary with a
-    size-checked broadcast join, regrouped per row, and only the matched words
-    are paired, so a row yields at most |V|^2 pairs. Pair counts are
-    aggregated with map-side partial sums and then mirrored from the
-    aggregated rows (no second pass), giving both orders; pairs that never
-    meet get no row.
+    ``vocab`` holds (group_col, word): a few groups with some hundred words
+    each. Rows of every group are counted unless ``within_group``, which
+    counts only rows of the vocabulary's own group. The vocabularies reach
+    every row as one constant, so a row's words are matched and paired where
+    the row is, and only partial pair counts are shuffled. Counts are then
+    mirrored to both orders; pairs that never meet get no row.
     """
-    v = broadcast_if_small(vocab.select(F.col(group_col).alias("_g"), F.col(word).alias("_w")).distinct())
-    cols = [F.monotonically_increasing_id().alias("_rid"), F.array_distinct(F.col(tokens_col)).alias("_ws")]
-    if within_group:
-        cols.append(F.col(group_col).alias("_own"))
-    rows = docs.select(*cols)
-    hits = rows.select("_rid", *(["_own"] if within_group else []), F.explode("_ws").alias("_w"))
+    lists = (
+        vocab.where(F.col(word).isNotNull())
+        .groupBy(F.col(group_col).alias("group"))
+        .agg(F.collect_set(word).alias("words"))
+        .agg(F.collect_list(F.struct("group", "words")))
+        .scalar()
+    )
+    rows = docs.select(F.col(tokens_col).alias("_ws"), F.col(group_col).alias("_own"), lists.alias("_lists"))
     if within_group:
-        hits = hits.join(v, (hits["_w"] == v["_w"]) & (hits["_own"] == v["_g"])).select(
-            "_rid", "_g", hits["_w"]
-        )
-    else:
-        hits = hits.join(v, "_w").select("_rid", "_g", "_w")
-    per_row = hits.groupBy("_rid", "_g").agg(F.collect_list("_w").alias("_hit"))
+        rows = rows.withColumn("_lists", F.filter("_lists", lambda v: v["group"] == F.col("_own")))
+    hits = rows.select("_ws", F.explode("_lists").alias("_v")).select(
+        F.col("_v.group").alias("_g"), F.array_intersect("_ws", "_v.words").alias("_hit")
+    )
     pairs = (
-        per_row.select("_g", "_hit", F.explode("_hit").alias("word1"))
+        hits.select("_g", "_hit", F.explode("_hit").alias("word1"))
         .select("_g", "word1", F.explode("_hit").alias("word2"))
         .where(F.col("word1") >= F.col("word2"))
     )

@@ -24,7 +24,7 @@ from orebody.operators.words import (
     vocabulary_pairs,
     word_counts,
 )
-from orebody.plans.popularity import read_slot_files, write_rollup
+from orebody.plans.popularity import read_slot_files, wide_unit
 from orebody.session import stage_table, table
 from orebody.sources.delimited import read_quoted
 from orebody.sources.sinks import observed_rows, write_csv, write_lines
@@ -73,8 +73,14 @@ def topic_cooccurrence(cleaned: DataFrame, column: str, within_topic: bool = Fal
     return cooccurrence(docs, "tokens", vocab, "topic", within_group=within_topic)
 
 
-def topic_matrix(cleaned: DataFrame, column: str) -> DataFrame:
-    vocab = vocabulary(cleaned, column).select("topic", "word")
+def totals(counted: DataFrame, *by: str) -> DataFrame:
+    """Word counts per ``by``, summed from finer ones."""
+    return counted.groupBy(*by, "word").agg(F.sum("word_count").alias("word_count"))
+
+
+def topic_matrix(cleaned: DataFrame, column: str, vocab: DataFrame | None = None) -> DataFrame:
+    """Each topic's co-occurrence table, over the (topic, word) rows of ``vocab`` or else the topic's own vocabulary."""
+    vocab = vocabulary(cleaned, column).select("topic", "word") if vocab is None else vocab
     pairs = cooccurrence(tokens(cleaned, column, "topic"), "tokens", vocab, "topic")
     return cooccurrence_matrix(pairs, vocab, "topic")
 
@@ -265,38 +271,34 @@ def news_report_job(spark: SparkSession, news_csv: str, slots_dir: str, out_dir:
         write_csv(df, f"{out_dir}/{name}", observation=obs)
         counted.append((name, observed_rows(obs)))
 
+    matrices = []
     for column, label in (("title", "Title"), ("headline", "Headline")):
-        emit(f"{label}_word_count_all", counts(cleaned, column).orderBy(F.col("word_count").desc(), "word"))
+        # Every count of a column's words comes from this one table.
+        counted_words = stage_table(counts(cleaned, column, ("topic", "publish_day")), f"{column}-words")
+        per_day, per_topic = totals(counted_words, "publish_day"), totals(counted_words, "topic")
+        emit(f"{label}_word_count_all", totals(counted_words).orderBy(F.col("word_count").desc(), "word"))
         emit(
             f"{label}_word_count_day",
-            top_per_day(cleaned, column).orderBy(F.col("publish_day").desc_nulls_last(), "word"),
+            top_words(per_day, ["publish_day"], 1, "word_count", "rank").orderBy(F.col("publish_day").desc_nulls_last(), "word"),
         )
-        emit(f"{label}_word_count_topic", top_per_topic(cleaned, column).orderBy("topic", "word"))
+        emit(f"{label}_word_count_topic", top_words(per_topic, ["topic"], 1, "word_count", None).orderBy("topic", "word"))
+        vocab = stage_table(top_words(per_topic, ["topic"], VOCABULARY_SIZE, "word_count", None).select("topic", "word"), f"{column}-vocabulary")
+        name = F.concat(F.lit("co_occ_mat_"), F.col("topic"), F.lit(f"_{label}"))
+        matrices.append(matrix_lines(topic_matrix(cleaned, column, vocab)).select(name.alias("report"), "line_no", "line"))
     emit("sentiment_avg_sum", sentiment(cleaned).orderBy("topic"))
 
-    slots = read_slot_files(spark, slots_dir)
-    write_rollup(slots, out_dir)
-    per_platform = slots.groupBy("platform").agg(F.count(F.lit(1)).alias("rows")).collect()
-    for row in per_platform:
+    slots = stage_table(read_slot_files(spark, slots_dir), "slots")
+    for row in slots.select("platform").distinct().collect():
+        of_platform = slots.where(F.col("platform") == row["platform"])
         for unit in ("hour", "day"):
-            counted.append((f"{row['platform']}_avg_popularity_per_{unit}", int(row["rows"])))
-
-    matrices = []
-    for column, label in (("title", "Title"), ("headline", "Headline")):
-        lines = matrix_lines(topic_matrix(cleaned, column))
-        matrices.append(
-            lines.select(
-                F.concat(F.lit("co_occ_mat_"), F.col("topic"), F.lit(f"_{label}")).alias("report"), "line_no", "line"
-            )
-        )
-    all_lines = stage_table(matrices[0].unionByName(matrices[1]), "co-occurrence-lines")
-    write_lines(
-        all_lines.repartition("report").sortWithinPartitions("report", "line_no").select("report", "line"),
-        f"{out_dir}/co_occ_mat",
-        partition_by=["report"],
-    )
-    sizes = all_lines.where(F.col("line_no") > 0).groupBy("report").agg(F.count(F.lit(1)).alias("rows")).collect()
-    counted.extend((r["report"], int(r["rows"])) for r in sizes)
+            emit(f"{row['platform']}_avg_popularity_per_{unit}", wide_unit(of_platform, unit).drop("platform"))
+
+    lines = stage_table(matrices[0].unionByName(matrices[1]), "co-occurrence-lines")
+    for row in lines.groupBy("report").agg(F.max("line_no").alias("rows")).collect():
+        # At most one line for each word of a topic's vocabulary.
+        report = lines.where(F.col("report") == row["report"]).coalesce(1).sortWithinPartitions("line_no")
+        write_lines(report.select("line"), f"{out_dir}/{row['report']}")
+        counted.append((row["report"], int(row["rows"])))
     return spark.createDataFrame(counted, "report string, rows bigint")
 
 

@@ -19,7 +19,7 @@ from orebody.operators.series import (
     slot_values,
     wide_bucket_columns,
 )
-from orebody.session import table
+from orebody.session import stage_table, table
 from orebody.sources.delimited import read_delimited
 from orebody.sources.sinks import write_csv
 
@@ -98,11 +98,16 @@ def read_slot_files(spark: SparkSession, slots_dir: str) -> DataFrame:
     )
 
 
+def wide_unit(rows: DataFrame, unit: str) -> DataFrame:
+    """Averages per ``hour`` or ``day``, one column per bucket."""
+    width = {"hour": HOUR_WIDTH, "day": DAY_WIDTH}[unit]
+    return rows.select("platform", "id_link", *wide_bucket_columns(rows, width, unit))
+
+
 def write_rollup(rows: DataFrame, out_dir: str) -> None:
     """Hourly and daily wide files, one folder per platform and unit."""
-    for unit, width in (("hour", HOUR_WIDTH), ("day", DAY_WIDTH)):
-        out = rows.select("platform", "id_link", *wide_bucket_columns(rows, width, unit))
-        write_csv(out, f"{out_dir}/avg_popularity_per_{unit}", partition_by=["platform"])
+    for unit in ("hour", "day"):
+        write_csv(wide_unit(rows, unit), f"{out_dir}/avg_popularity_per_{unit}", partition_by=["platform"])
 
 
 def popularity_rollup_job(spark: SparkSession, slots_dir: str, out_dir: str) -> DataFrame:
@@ -112,7 +117,7 @@ def popularity_rollup_job(spark: SparkSession, slots_dir: str, out_dir: str) ->
     folder per platform and returns the long rollup (one row per input row,
     unit and bucket). A slot count not divisible by 3 and 72 is rejected.
     """
-    rows = read_slot_files(spark, slots_dir)
+    rows = stage_table(read_slot_files(spark, slots_dir), "slots")
     write_rollup(rows, out_dir)
     return rollup(rows)
 

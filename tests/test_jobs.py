@@ -76,11 +76,12 @@ def test_news_report_job_writes_square_matrices(spark):
     matrices = [name for name in rows if name.startswith("co_occ_mat_")]
     assert len(matrices) == 8
     for name in matrices:
-        lines = _lines(os.path.join(root, "out", "co_occ_mat", f"report={name}"))
+        lines = _lines(os.path.join(root, "out", name))
         header = lines[0].split(",")
         assert header[0] == "word1_word2"
         assert len(lines) - 1 == rows[name] == len(header) - 1
         assert [line.split(",")[0] for line in lines[1:]] == header[1:]
         assert all(len(line.split(",")) == len(header) for line in lines[1:])
+    assert set(os.listdir(os.path.join(root, "out"))) == set(rows)
     counts = _lines(os.path.join(root, "out", "Title_word_count_all"))
     assert counts[0] == "word,word_count" and len(counts) - 1 == rows["Title_word_count_all"]

@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding as relational operations.
 
-Texts are dealt into blocks of a few megabytes and cut into words wherever no
-piece holds both neighbours; every distinct word of a block is encoded once. Its substrings, up to
-the longest piece, join the piece table; the matches are the edges of the word's
-lattice. One fold over a word's edges then picks the path. The texts move once,
-and their words never leave the block. The vocabularies supported are byte-pair ones, whose path is
+Texts are packed into blocks and cut into words wherever no piece holds both
+neighbours. Every distinct word is encoded once, however many blocks hold it: its
+substrings, up to the longest piece, join the piece table; the matches are the
+edges of the word's lattice. One fold over a word's edges then picks the path,
+and the ids go back to the blocks that asked for the word. Texts move once,
+compressed. The vocabularies supported are byte-pair ones, whose path is
 not that of the best total score but that of the merges in order of rank: an
 edge is taken if both its ends are still cuts, and it removes the cuts inside.
 """
@@ -12,21 +13,20 @@ edge is taken if both its ends are still cuts, and it removes the cuts inside.
 from __future__ import annotations
 
 import json
-import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-WORD = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
 #: Bytes of text that share one list of encoded words.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 32 << 20
 
 
 def _model(path: str):
@@ -44,23 +44,26 @@ def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, first_byte_id: int) -> DataFrame:
-    """``block, word, ids`` for distinct, non-empty words; characters without a piece become their UTF-8 bytes."""
+    """``word, ids`` for distinct, non-empty words; characters without a piece become their UTF-8 bytes."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
     parts = (
-        words.select("block", "word", F.posexplode(F.split("word", "")).alias("i", "_"))
+        words.select("word", F.posexplode(F.split("word", "")).alias("i", "_"))
         .where("_ <> ''")
-        .select("block", "word", "i", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("i")))).alias("n"))
-        .select("block", "word", "i", (F.col("i") + F.col("n")).alias("j"), F.substring("word", F.col("i") + 1, F.col("n")).alias("piece"))
+        .select("word", "i", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("i")))).alias("n"))
+        .select("word", "i", (F.col("i") + F.col("n")).alias("j"), F.substring("word", F.col("i") + 1, F.col("n")).alias("piece"))
     )
     # The vocabulary has a fixed size, tens of thousands of short pieces.
     edges = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or j = i + 1")
-    lattice = edges.groupBy("block", "word").agg(F.sort_array(F.collect_list(F.struct("rank", "i", "j", "id"))).alias("edges"))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("rank", "i", "j", "id"))).alias("edges"))
+
+    # Edges of one character have no cut inside.
+    longer = F.filter("edges", lambda e: e["j"] > e["i"] + 1)
 
     def take(cuts: Column, edge: Column) -> Column:
         inside = F.filter(cuts, lambda c: (c <= edge["i"]) | (c >= edge["j"]))
         return F.when(F.array_contains(cuts, edge["i"]) & F.array_contains(cuts, edge["j"]), inside).otherwise(cuts)
 
-    path = lattice.select("block", "word", "edges", F.aggregate("edges", F.sequence(F.lit(0), F.length("word")), take).alias("cuts"))
+    path = lattice.select("word", "edges", F.aggregate(longer, F.sequence(F.lit(0), F.length("word")), take).alias("cuts"))
 
     def ids_of(k: Column) -> Column:
         begin, end = F.element_at("cuts", k), F.element_at("cuts", k + 1)
@@ -72,16 +75,20 @@ def encode_words(words: DataFrame, pieces: DataFrame, first_byte_id: int) -> Dat
         )
         return F.when(known.isNotNull(), F.array(known)).otherwise(as_bytes)
 
-    return path.select("block", "word", F.flatten(F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), ids_of)).alias("ids"))
+    return path.select("word", F.flatten(F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), ids_of)).alias("ids"))
 
 
 def _spaced_words(text: str | None) -> list[str]:
-    return re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else []
+    """The words of a text, each without the space before it; further spaces stay with the word after them."""
+    if not text:
+        return []
+    text = text.replace(SPACE, " ")
+    return re.findall(" ( *[^ ]*)", f" {text}") if text[0] == " " or "  " in text else text.split(" ")
 
 
 def _cut(word: str, pairs: set[str]) -> Iterator[str]:
-    """A word between white space, cut where its neighbours aren't in ``pairs``."""
-    begin = 0
+    """A word with its space, cut where two neighbours aren't in ``pairs``."""
+    word, begin = SPACE + word.replace(" ", SPACE), 0
     for i in range(1, len(word)):
         if word[i - 1 : i + 1] not in pairs:
             yield word[begin:i]
@@ -89,23 +96,66 @@ def _cut(word: str, pairs: set[str]) -> Iterator[str]:
     yield word[begin:]
 
 
-def _distinct_words(pairs: set[str]):
-    def distinct(texts: pa.Table) -> pa.Table:
-        spaced = set().union(*(_spaced_words(text.as_py()) for text in texts["text"]))
-        words = {part for word in spaced for part in _cut(word, pairs)}
-        return pa.table({"block": pa.repeat(texts["block"][0], len(words)), "word": pa.array(words, pa.string())})
+def _packed(batches: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
+    texts = pa.Table.from_batches(batches).combine_chunks()
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(texts)
+    block = (TaskContext.get().partitionId() << 32) + number
+    return pa.RecordBatch.from_pydict({"block": pa.array([block]), "texts": pa.array([sink.getvalue().to_pybytes()])})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one task in blocks of about BLOCK_BYTES."""
+    held, size, made = [], 0, 0
+    for batch in batches:
+        if held and size + batch.nbytes > BLOCK_BYTES:
+            yield _packed(held, made)
+            held, size, made = [], 0, made + 1
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield _packed(held, made)
+
+
+def _unpacked(texts: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(texts.as_buffer()).read_all()
+
+
+def _ask(pairs: set[str]):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, texts in zip(batch["block"], batch["texts"], strict=True):
+                spaced = set().union(*(_spaced_words(text.as_py()) for text in _unpacked(texts)["text"]))
+                words = sorted({part for word in spaced for part in _cut(word, pairs)})
+                places = pa.array(np.arange(len(words), dtype=np.int32))
+                yield pa.RecordBatch.from_pydict({"block": pa.repeat(block, len(words)), "nth": places, "word": pa.array(words, pa.string())})
+
+    return ask
+
 
-    return distinct
+def _joined(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the lists in ``values``, divided by ``ends`` (from 0), those chosen, end to end, with their sizes."""
+    starts = ends[chosen]
+    sizes = ends[chosen + 1] - starts
+    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
 
 def _spell(pairs: set[str]):
-    def spell(texts: pa.Table, words: pa.Table) -> pa.Table:
-        known = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist(), strict=True))
-        ids_of = cache(lambda word: [i for part in _cut(word, pairs) for i in known[part]])
-        found = [np.fromiter(chain.from_iterable(map(ids_of, _spaced_words(text.as_py()))), np.int32) for text in texts["text"]]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        ids = np.concatenate(found or [np.empty(0, np.int32)])
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(ends, ids)})
+    def spell(block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Texts as numbers of words, words as places of parts, parts as ids."""
+        texts = _unpacked(block["texts"][0])
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        spelt = [np.fromiter(map(numbers.__getitem__, _spaced_words(text.as_py())), np.int32) for text in texts["text"]]
+        parts = [list(_cut(word, pairs)) for word in numbers]
+        places = {part: i for i, part in enumerate(sorted(set(chain.from_iterable(parts))))}
+        part_places = np.fromiter(map(places.__getitem__, chain.from_iterable(parts)), np.int64)
+        known = answers.sort_by("nth")["ids"].combine_chunks()
+        part_ids, sizes = _joined(known.flatten().to_numpy(), np.r_[0, np.cumsum(known.value_lengths().to_numpy())], part_places)
+        word_ends = np.r_[0, np.cumsum(sizes)][np.cumsum([0, *map(len, parts)])]
+        ids = [_joined(part_ids, word_ends, words)[0] for words in spelt]
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))})
 
     return spell
 
@@ -114,20 +164,21 @@ def encode_texts(docs: DataFrame, model_path: str, key: str = "doc_id", text: st
     """``doc_id, ids``: each text's ids, the same as the model's own encoder gives.
 
     Null and empty texts have no ids. Repeated rows, keys and null keys are
-    kept as they are. An empty table gives an empty one. Rows are dealt by their
-    place in ``docs``, so that must be a table read from files.
+    kept as they are. An empty table gives an empty one. Blocks are numbered by
+    the place of their rows in ``docs``, so that must be a table read from files.
     """
     model = _model(model_path)
-    total = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.ceil(total / BLOCK_BYTES) or 1))
-    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"), block.alias("block")).groupBy("block")
     pieces = piece_table(docs.sparkSession, model_path)
     # Two characters each, so a few thousand at most.
     pairs = {piece[i : i + 2] for (piece,) in pieces.select("piece").collect() for i in range(len(piece) - 1)}
-    # Dealt by block before the words grow into edges, the ids are already where the texts are.
-    words = rows.applyInArrow(_distinct_words(pairs), "block bigint, word string").repartition("block")
-    encoded = encode_words(words, pieces, model.piece_to_id("<0x00>"))
-    return rows.cogroup(encoded.groupBy("block")).applyInArrow(_spell(pairs), "doc_id bigint, ids array<int>")
+    rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    blocks = rows.mapInArrow(_blocks, "block bigint, texts binary")
+    asked = blocks.mapInArrow(_ask(pairs), "block bigint, nth int, word string").repartition("word")
+    # Counting the blocks as well keeps all columns, so that both uses share one shuffle.
+    distinct = asked.groupBy("word").agg(F.max("block").alias("block"), F.max("nth").alias("nth")).where("block + nth >= 0")
+    encoded = encode_words(distinct, pieces, model.piece_to_id("<0x00>"))
+    answers = asked.join(encoded, "word").select("block", "nth", "ids")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_spell(pairs), "doc_id bigint, ids array<int>")
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Bytes of text that share one list of encoded words.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def _model(path: str):
@@ -147,12 +148,17 @@ def _spell(pairs: set[str]):
         texts = _unpacked(block["texts"][0])
         numbers: dict[str, int] = defaultdict(count().__next__)
         spelt = [np.fromiter(map(numbers.__getitem__, _spaced_words(text.as_py())), np.int32) for text in texts["text"]]
-        parts = [list(_cut(word, pairs)) for word in numbers]
-        places = {part: i for i, part in enumerate(sorted(set(chain.from_iterable(parts))))}
-        part_places = np.fromiter(map(places.__getitem__, chain.from_iterable(parts)), np.int64)
+        parts: dict[str, int] = defaultdict(count().__next__)
+        ends, in_word = [0], array("i")
+        for word in numbers:
+            in_word.extend(map(parts.__getitem__, _cut(word, pairs)))
+            ends.append(len(in_word))
+        places = np.empty(len(parts), dtype=np.int64)
+        places[np.fromiter((parts[part] for part in sorted(parts)), np.int64)] = np.arange(len(parts))
+        del numbers, parts
         known = answers.sort_by("nth")["ids"].combine_chunks()
-        part_ids, sizes = _joined(known.flatten().to_numpy(), np.r_[0, np.cumsum(known.value_lengths().to_numpy())], part_places)
-        word_ends = np.r_[0, np.cumsum(sizes)][np.cumsum([0, *map(len, parts)])]
+        part_ids, sizes = _joined(known.flatten().to_numpy(), np.r_[0, np.cumsum(known.value_lengths().to_numpy())], places[np.frombuffer(in_word, np.int32)])
+        word_ends = np.r_[0, np.cumsum(sizes)][ends]
         ids = [_joined(part_ids, word_ends, words)[0] for words in spelt]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))})

@@ -125,7 +125,8 @@ def _unpacked(texts: pa.Scalar) -> pa.Table:
 
 def _ask(pairs: set[str]):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Packed again in this same worker: a second one beside it would hold its memory for long.
+        for batch in _blocks(batches):
             for block, texts in zip(batch["block"], batch["texts"], strict=True):
                 spaced = set().union(*(_spaced_words(text.as_py()) for text in _unpacked(texts)["text"]))
                 words = sorted({part for word in spaced for part in _cut(word, pairs)})
@@ -179,7 +180,7 @@ def encode_texts(docs: DataFrame, model_path: str, key: str = "doc_id", text: st
     pairs = {piece[i : i + 2] for (piece,) in pieces.select("piece").collect() for i in range(len(piece) - 1)}
     rows = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     blocks = rows.mapInArrow(_blocks, "block bigint, texts binary")
-    asked = blocks.mapInArrow(_ask(pairs), "block bigint, nth int, word string").repartition("word")
+    asked = rows.mapInArrow(_ask(pairs), "block bigint, nth int, word string").repartition("word")
     # Counting the blocks as well keeps all columns, so that both uses share one shuffle.
     distinct = asked.groupBy("word").agg(F.max("block").alias("block"), F.max("nth").alias("nth")).where("block + nth >= 0")
     encoded = encode_words(distinct, pieces, model.piece_to_id("<0x00>"))

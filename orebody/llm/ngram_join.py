@@ -1,10 +1,11 @@
 """Similarity join of texts by the Jaccard similarity of their word n-grams.
 
 MinHash signatures are cut into bands; texts that agree on a whole band are
-candidates, and candidates are verified on their full n-gram sets. A group of
-near copies is never expanded into its pairs: each bucket's members are
-compared with the most central one first, and only those that it doesn't
-reach are compared with the others, block by block.
+candidates, and candidates are verified on their full n-gram sets. To find the
+classes, each bucket's members are compared with the most central one first, and
+only those that it doesn't reach are compared with the others. The links of each
+text are then counted within its class, where all its partners are. Both go
+block by block, so a group of near copies never becomes a table of its pairs.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 
 from orebody.session import materialize, stage_table
 
-#: Members of a bucket that one task compares with as many others.
+#: Members of a bucket or class that one task compares with as many others.
 BLOCK = 512
+#: N-grams that the members of a class have in one block, so that long texts fit in memory too.
+BLOCK_GRAMS = 1 << 20
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
@@ -140,6 +143,47 @@ def _compare(threshold: float):
     return compare
 
 
+def _count_partners(threshold: float):
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        i, j = group["i"].iloc[0], group["j"].iloc[0]
+        asked, held = group[group["own"] == i], group[group["own"] == j]
+        if not len(asked) or not len(held):
+            return pd.DataFrame({"node": [], "n_links": []}, dtype="int64")
+        given, taken = np.zeros(len(asked), dtype=np.int64), np.zeros(len(held), dtype=np.int64)
+        for at, near in enumerate(similar_pairs(list(asked["set"]), list(held["set"]), threshold)):
+            given[at] = len(near)
+            taken[near] += 1
+        if i == j:  # each text has met itself
+            return pd.DataFrame({"node": asked["node"], "n_links": given - 1})
+        return pd.DataFrame({"node": pd.concat([asked["node"], held["node"]]), "n_links": np.r_[given, taken]})
+
+    return count
+
+
+def _links_per_text(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each text of ``classes`` (node, component) with its number of similar texts: ``node, n_links``.
+
+    Similar texts share a class, so every two blocks of a class meet once and
+    send a sum for each text.
+    """
+    members = classes.join(sets.select(F.col("doc_id").alias("node"), "grams"), "node")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"), F.sum("grams").alias("total"))
+    sized = classes.join(sizes, "component")
+    couples = sized.where("size = 2").select("node", F.lit(1).cast("bigint").alias("n_links"))
+    split = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("total") / BLOCK_GRAMS)).cast("int")
+    blocks = (
+        sized.where("size > 2")
+        .select("component", "node", F.pmod(F.xxhash64("node"), split).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), split - 1)).alias("other"))
+        .select("component", "node", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    counted = (
+        blocks.join(sets.select(F.col("doc_id").alias("node"), "set"), "node")
+        .groupBy("component", "i", "j")
+        .applyInPandas(_count_partners(threshold), "node bigint, n_links bigint")
+    )
+    return couples.union(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def similar_text_classes(
     docs: DataFrame,
     key: str = "doc_id",
@@ -147,14 +191,15 @@ def similar_text_classes(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.999,
+    count_links: bool = True,
 ) -> DataFrame:
     """Every document with its class of similar texts: ``doc_id, text_id, class_id, n_links``.
 
     Two texts are linked if their sets of word ``n``-grams have a Jaccard
     similarity of ``threshold`` or more; a class is what links connect.
     ``text_id`` is the smallest key of texts equal but for case, ``class_id`` that
-    of the class. ``n_links`` counts the verified links that hold a text in its
-    class: at least one if it has any, but not all within a large group.
+    of the class. ``n_links`` is the number of other texts that a text is linked
+    to; texts equal but for case are one. Without ``count_links`` it is left out.
     Texts shorter than ``n`` words are one n-gram; texts without words have
     no links. Rows with a null key are left out. Repeated rows stay.
     """
@@ -194,7 +239,7 @@ def similar_text_classes(
     # Only the texts move here, not their words; rows that repeat a key count once.
     candidates = read.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = candidates.select("doc_id", hashed.alias("words")).mapInPandas(gram_sets, "doc_id bigint, set array<bigint>")
-    sets = stage_table(sets.dropDuplicates(["doc_id"]), "ngrams")
+    sets = stage_table(sets.dropDuplicates(["doc_id"]).withColumn("grams", F.size("set")), "ngrams")
 
     def with_set(df: DataFrame, side: str) -> DataFrame:
         return df.join(sets.select(F.col("doc_id").alias(side), F.col("set").alias(f"grams_{side}")), side)
@@ -216,17 +261,17 @@ def similar_text_classes(
     asked = open_members.where("asks").select(*columns, others.alias("i"), own.alias("j"), "asks")
     further = (
         held.unionByName(asked)
-        .join(sets, "doc_id")
+        .join(sets.select("doc_id", "set"), "doc_id")
         .groupBy("bucket", "i", "j")
         .applyInPandas(_compare(threshold), "a bigint, b bigint")
     )
     links = materialize(links.union(further).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     classes = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    found = texts.join(classes.join(degree, "node"), F.col("text_id") == F.col("node"), "left")
-    return copies.join(found, "copy").select(
-        "doc_id", "text_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    if count_links:
+        classes = classes.join(_links_per_text(classes, sets, threshold), "node")
+    found = copies.join(texts.join(classes, F.col("text_id") == F.col("node"), "left"), "copy")
+    links_column = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return found.select("doc_id", "text_id", F.coalesce("component", "text_id").alias("class_id"), *links_column)
 
 
 def drop_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
@@ -234,6 +279,6 @@ def drop_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Rows without a key stay too. ``settings`` are those of ``similar_text_classes``.
     """
-    classes = similar_text_classes(docs, key, text, **settings)
+    classes = similar_text_classes(docs, key, text, count_links=False, **settings)
     gone = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")

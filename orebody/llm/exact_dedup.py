@@ -130,10 +130,10 @@ def merge_into_history(history: DataFrame, arrivals: DataFrame, block_rows: int
     """Entries (digest, winner, copies) of ``history`` after ``arrivals``, both as ``entries`` returns them.
 
     The result is the next run's history. Blocks hold about ``block_rows``
-    digests. Rows were counted per digest before, so a text with any number
+    digests of the larger side. Rows were counted per digest before, so a text with any number
     of copies is one entry here. Either side may be empty.
     """
-    n_blocks = max(1, -(-history.count() // block_rows))
+    n_blocks = max(1, -(-max(history.count(), arrivals.count()) // block_rows))
     index = (
         _blocked(history, n_blocks)
         .groupBy("block")

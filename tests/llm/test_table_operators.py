@@ -21,6 +21,16 @@ def test_shards_hold_every_row_once(spark):
     assert sharding.shuffle_into_shards(df.limit(0), "doc_id", "text", 5).count() == 0
 
 
+def test_repeated_rows_spread_over_buckets(spark, monkeypatch):
+    staged, stage = [], sharding.stage_table
+    monkeypatch.setattr(sharding, "stage_table", lambda df, name: staged.append(stage(df, name)) or staged[-1])
+    df = spark.range(1000).selectExpr("1L doc_id", "repeat('x', 84) text", "map('a', 1) more")
+    got = sharding.shuffle_into_shards(df, "doc_id", "text", 1, bucket_bytes=10_000).collect()
+    assert sorted(r.slot for r in got) == list(range(1000))
+    sizes = [r["count"] for r in staged[0].groupBy("shard", "bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x/", "block"), ("www.a.org", "/x/", "allow"), ("net", "/", "block")]
     hosts, paths = ["a.org", "WWW.a.org", "b.org", "c.net", "org.com", "xa.org"], ["", "/", "/x/1", "/y?q=/x/", "#/x/"]

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orebody.llm import exact_dedup, html_text, ngram_join, packing, piece_encoding, quality, repeated_text, sharding, topk, url_filter
+from orebody.llm import exact_dedup, html_text, ngram_join, packing, piece_encoding, quality, repeated_text, sharding, token_automaton, topk, url_filter
 from orebody.llm.batches import small_batches
 from orebody.session import table
 
@@ -104,3 +104,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = table(spark, data_dir, "embeddings").where(topk.usable("embedding"))
     vectors = rows.select(F.col("vec_id").alias("id"), topk.quantised("embedding", 256).alias("v"))
     return topk.top_inner_products(vectors, vectors.where(F.col("id") % 50 == 0))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as byte-level BPE ids and back, each side with its digest."""
+    small_batches(spark)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = table(spark, data_dir, "documents").select("doc_id", token_automaton.encode_text(F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(token_automaton.decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )

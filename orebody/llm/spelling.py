@@ -2,8 +2,8 @@
 
 Each word picks two of its rarest letter pairs that don't overlap, its pivots.
 One edit can spoil only one of them, so the other stands in any word one edit away, at the same
-place or moved by the edit. Words are therefore only compared where a pivot of
-one meets a rare pair of the other at a fitting place.
+place or moved by the edit. It also leaves one half of the word as it is. Words are therefore only compared where a pivot of
+one meets a rare pair of the other at a fitting place beside an equal half.
 """
 
 from __future__ import annotations
@@ -16,22 +16,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from orebody.session import stage_table
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Letter pairs are counted by hash, so that their counts stay small in any alphabet.
 PAIR_CLASSES = 1 << 16
 #: Of any three pairs in a word, two don't overlap.
 RAREST = 3
-PLACES = "array<struct<pair:string,at:int>>"
 
 
 def count_words(docs: DataFrame, text: str = "text", min_length: int = 6, min_count: int = 5) -> DataFrame:
     """Words (runs of Latin letters, A-Z in lower case) of all texts with their number ``n``; null texts have none."""
-    runs = F.transform(F.regexp_extract_all(F.col(text), F.lit(LETTERS), F.lit(0)), lambda w: F.translate(w, UPPER, LOWER))
-    words = docs.select(F.explode(F.filter(runs, lambda w: F.length(w) >= min_length)).alias("word"))
+    runs = F.regexp_extract_all(F.col(text), F.lit(f"{LETTER}{{{min_length},}}"), F.lit(0))
+    words = docs.select(F.explode(runs).alias("run")).select(F.translate("run", UPPER, LOWER).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
@@ -75,8 +75,45 @@ def choose_pivots(places: list[tuple[int, str, int]]) -> list[tuple[int, str, in
     return list(best)
 
 
+def _half_keys(word: str, shorter: int) -> tuple[tuple[int, int], tuple[int, int]]:
+    """What of a word stays as it is if the edit falls into its other half: (end, hash) on the left and (start, hash) on the right.
+
+    ``shorter`` is the length of the shorter of the two words compared.
+    """
+    left, right = shorter // 2, len(word) - (shorter - shorter // 2)
+    return (left, xxh3_64_intdigest(word[:left])), (right, xxh3_64_intdigest(word[right:]))
+
+
+def _key(side: int, half: int, length: int, pair: str, at: int) -> int:
+    """A signed 64-bit hash; words that share one by chance are told apart when they are compared."""
+    return xxh3_64_intdigest(f"{side} {half} {length} {at} {pair}") - (1 << 63)
+
+
+def held_keys(word: str, rare: list[tuple[int, str, int]]) -> set[int]:
+    """Under which keys a word is found: one of its rare pairs, its place, and an unspoilt half."""
+    return {
+        _key(side, half, len(word), pair, at)
+        for shorter in (len(word), len(word) - 1)
+        for side, (_, half) in enumerate(_half_keys(word, shorter))
+        for _, pair, at in rare
+    }
+
+
+def asked_keys(word: str, pivots: list[tuple[int, str, int]]) -> set[int]:
+    """Where to look for the words one edit away: a pivot inside the unspoilt half stands for sure, else either may."""
+    keys = set()
+    for longer in (-1, 0, 1):
+        (left, left_hash), (right, right_hash) = _half_keys(word, min(len(word), len(word) + longer))
+        anywhere = [(pair, at + moved) for _, pair, at in pivots for moved in {0, longer}]
+        on_left = [(pair, at) for _, pair, at in pivots if at + 2 <= left][:1] or anywhere
+        on_right = [(pair, at + longer) for _, pair, at in pivots if at >= right][:1] or anywhere
+        for side, half, places in ((0, left_hash, on_left), (1, right_hash, on_right)):
+            keys |= {_key(side, half, len(word) + longer, pair, at) for pair, at in places}
+    return keys
+
+
 def _index_words(words: DataFrame) -> DataFrame:
-    """Each word with its rarest letter pairs, the rarity of the last of them, and its pivots."""
+    """Each word with the rarity of the last of its rare letter pairs, the keys it is found under and those it asks for."""
     counts = _pair_counts(words)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,11 +125,10 @@ def _index_words(words: DataFrame) -> DataFrame:
                 # Repeats of the last rare pair belong to the rare ones too.
                 last = sorted(places)[RAREST - 1][:2]
                 rare = [place for place in places if place[:2] <= last]
-                told = [[{"pair": pair, "at": at} for _, pair, at in chosen] for chosen in (rare, choose_pivots(rare))]
-                rows.append((word, n, *last, *told))
-            yield pd.DataFrame(rows, columns=["word", "n", "last_count", "last_pair", "rare", "pivots"])
+                rows.append((word, n, *last, [*held_keys(word, rare)], [*asked_keys(word, choose_pivots(rare))]))
+            yield pd.DataFrame(rows, columns=["word", "n", "last_count", "last_pair", "held", "asked"])
 
-    schema = f"word string, n bigint, last_count bigint, last_pair string, rare {PLACES}, pivots {PLACES}"
+    schema = "word string, n bigint, last_count bigint, last_pair string, held array<bigint>, asked array<bigint>"
     return words.select("word", "n").mapInPandas(index, schema)
 
 
@@ -102,17 +138,10 @@ def near_words(words: DataFrame) -> DataFrame:
     Words need at least four characters.
     """
     indexed = stage_table(_index_words(words), "word-pivots").withColumn("last", F.struct("last_count", "last_pair"))
-    length = F.length("word")
-    held = indexed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"), length.alias("length"), F.inline("rare"))
-    # Where a pivot stands in a word one edit away: moved only if the edit comes first and changes the length.
-    moves = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(moved).alias("moved")) for longer, moved in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    asked = (
-        indexed.select("word", "n", "last", length.alias("own_length"), F.inline("pivots"))
-        .select("word", "n", "last", "own_length", "pair", F.col("at").alias("own_at"), F.inline(moves))
-        .select("word", "n", "last", "pair", (F.col("own_length") + F.col("longer")).alias("length"), (F.col("own_at") + F.col("moved")).alias("at"))
-    )
+    asked = indexed.select("word", "n", "last", F.explode("asked").alias("key"))
+    held = indexed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"), F.explode("held").alias("key"))
     # The pivots of the word whose rare pairs end earlier are among the rare pairs of the other.
-    met = asked.join(held, ["pair", "length", "at"]).where((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1))
+    met = asked.join(held, "key").where((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1))
     ways = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
     return met.select(F.inline(ways)).distinct()
 

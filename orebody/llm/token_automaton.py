@@ -32,8 +32,8 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: Characters outside these ranges may be newer than the public tokenizer's Unicode tables, so it splits such texts itself.
 NEW_LETTERS = regex.compile(r"[^\x00-՗ऀ-௿฀-ⁿ℀-ꞿ가-힣豈-￿\U0001f000-\U0001faff]")
 FOREVER = 1 << 60
-#: Words and arcs that a Python worker remembers.
-REMEMBERED = 1 << 18
+#: Words and arcs that a Python worker remembers, some 150 MB.
+REMEMBERED = 1 << 19
 
 
 def byte_characters() -> dict[str, int]:
@@ -63,6 +63,8 @@ class TokenAutomaton:
         for label in [*self.tokens]:
             for end in range(1, len(label)):
                 self.tokens.setdefault(label[:end], -1)
+        #: The longest token that a token begins with.
+        self.shorter = {token: self._begins_with(label) for label, token in self.tokens.items() if token >= 0}
 
     def _add_gadget(self, step: int, left: int, right: int, merged: int) -> None:
         if left not in self.after or right not in self.after or not self._reads(left, right):
@@ -72,6 +74,10 @@ class TokenAutomaton:
         self.copied[merged] = ((merged, FOREVER), (left, step), *self.copied[left][1:])
         self.tokens[self.labels[merged]] = merged
 
+    def _begins_with(self, label: bytes) -> int | None:
+        ends = range(len(label) - 1, 0, -1)
+        return next((self.tokens[label[:end]] for end in ends if self.tokens[label[:end]] >= 0), None)
+
     def _reads(self, before: int, token: int) -> bool:
         for source, until in self.after[before]:
             for arc, copied in self.copied[token]:
@@ -92,40 +98,35 @@ class TokenAutomaton:
     def encode(self, word: bytes) -> tuple[int, ...]:
         """The labels of the word's one path.
 
-        Longer tokens are tried first. A place in the word that leads nowhere is
+        Longer labels are tried first. A place in the word that leads nowhere is
         never entered twice, as only one path reaches it.
         """
         whole = self.tokens.get(word, -1)
         if whole >= 0:
             return (whole,)
-        reads, path, left, dead = self.reads, [], [], set()
-        options = self._arcs_along(word, 0)
-        while True:
-            while options:
-                token, end = options.pop()
-                if end not in dead and (not path or reads(path[-1], token)):
-                    break
-            else:  # no path leads on from here
-                path.pop()
-                options, end = left.pop()
-                dead.add(end)
-                continue
+        tokens, arcs, shorter, labels = self.tokens.get, self.arcs.get, self.shorter, self.labels
+        path, start, dead, length = [], 0, set(), len(word)
+        while start < length:
+            end, token = start + 1, None
+            while end <= length and (longer := tokens(word[start:end])) is not None:
+                if longer >= 0:
+                    token = longer
+                end += 1
+            while True:
+                while token is None:  # no path leads on from here
+                    dead.add(start)
+                    token = path.pop()
+                    start -= len(labels[token])
+                    token = shorter[token]
+                end = start + len(labels[token])
+                if end not in dead:
+                    known = not path or arcs((path[-1], token))
+                    if known or known is None and self.reads(path[-1], token):
+                        break
+                token = shorter[token]
             path.append(token)
-            if end == len(word):
-                return tuple(path)
-            left.append((options, end))
-            options = self._arcs_along(word, end)
-
-    def _arcs_along(self, word: bytes, start: int) -> list[tuple[int, int]]:
-        """Tokens that the word holds from ``start`` on, shortest first, with their ends."""
-        found, get = [], self.tokens.get
-        for end in range(start + 1, len(word) + 1):
-            token = get(word[start:end])
-            if token is None:
-                break
-            if token >= 0:
-                found.append((token, end))
-        return found
+            start = end
+        return tuple(path)
 
 
 class _Words(dict):

@@ -203,7 +203,8 @@ def encode_text(text: Column, path: str) -> Column:
         # Ids of one batch number fewer than its bytes, which Arrow keeps below 2^31.
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    return ids_of(text)
+    # Spark would encode anew for every use of the ids if it took this for a cheap repeatable expression.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, path: str) -> Column:

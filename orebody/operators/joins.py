@@ -32,13 +32,12 @@ def pairs_within_groups(
     group_cols: Sequence[str],
     id_col: str,
     chunk: int = 4096,
-    max_salts: int = 64,
     unique: bool = False,
 ) -> DataFrame:
     """Every pair (id1 < id2) of distinct ids sharing a group, once per group.
 
     Hot groups are split into salted chunks by the hash of the id: a group of
-    n > ``chunk`` members gets s = min(max_salts, ceil(n / chunk)) salts, each
+    n > ``chunk`` members gets s = ceil(n / chunk) salts, each
     member is copied to s chunk pairs, and chunk pair (i, j) is joined on its
     own, so a hot group's quadratic work spreads over s*s tasks instead of
     one. Group sizes are counted with partial aggregation; the hot groups'
@@ -56,7 +55,7 @@ def pairs_within_groups(
         members = members.distinct()
     sizes = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > chunk).select(
-        *keys, F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(chunk))).cast("int").alias("_s")
+        *keys, F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_s")
     )
     salted = (
         members.join(hot, keys, "left")

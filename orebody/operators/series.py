@@ -1,4 +1,4 @@
-"""Time-slot rollups over wide rows of consecutive slots (``ts1``..``tsN``).
+"""Time-slot rollups over wide rows of consecutive slots (``ts1``..``tsN``), and unbroken runs of positions.
 
 Buckets are computed inside each row with generated expressions, so there is
 no shuffle, no self-join per bucket, and a repeated id never multiplies rows.
@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orebody.functions.numbers import try_long
@@ -69,3 +69,25 @@ def wide_bucket_columns(df: DataFrame, width: int, unit: str) -> list[Column]:
     """Bucket averages as columns named like ``hour(1.0)``."""
     exprs = bucket_expressions(slot_columns(df), width)
     return [e.alias(f"{unit}({float(i + 1)})") for i, e in enumerate(exprs)]
+
+
+def unbroken_runs(df: DataFrame, by: str, position: str, block: int = 1440) -> DataFrame:
+    """Longest runs of consecutive whole numbers ``position`` per ``by``: (by, first, last).
+
+    Repeated rows and row order don't matter. Runs are found within blocks of
+    ``block`` positions; only those that touch the edge of a block, two per
+    block at most, are then joined across blocks. A group's positions thus never meet in one task.
+    """
+    at = F.col(position)
+    placed = df.select(by, at, F.floor(at / block).alias("_block"))
+    # Within a run, a position and its rank rise together.
+    run = at - F.dense_rank().over(Window.partitionBy(by, "_block").orderBy(at))
+    within = placed.withColumn("_run", run).groupBy(by, "_block", "_run").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    touches = (F.pmod("first", F.lit(block)) == 0) | (F.pmod("last", F.lit(block)) == block - 1)
+    order = Window.partitionBy(by).orderBy("first")
+    begins = F.when(F.col("first") == F.lag("last").over(order) + 1, 0).otherwise(1)
+    joined = (
+        within.where(touches).withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(order))
+        .groupBy(by, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    return within.where(~touches).select(by, "first", "last").unionByName(joined.select(by, "first", "last"))

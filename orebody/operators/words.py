@@ -43,6 +43,41 @@ def top_words(
     return ranked.withColumnRenamed("_rank", rank)
 
 
+def characteristic_terms(docs: DataFrame, id_col: str, tokens_col: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that weigh most in each document: (id, word, occurrences, weight, rank), ties kept.
+
+    weight = occurrences x ln(documents / documents holding the word), rounded
+    to 6 decimals before ranking. Ids must be distinct; documents without tokens count but have no words.
+    """
+    held = word_counts(docs, tokens_col, by=[id_col], count="occurrences")
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("_d"))
+    total = docs.agg(F.count(F.lit(1))).scalar()
+    weight = F.round(F.col("occurrences") * F.log(total / F.col("_d")), 6)
+    weighed = held.join(spread, "word").select(id_col, "word", "occurrences", weight.alias("weight"))
+    return top_words(weighed, [id_col], k, "weight")
+
+
+def contrasting_words(counts: DataFrame, group: str, k: int = 100, count: str = "count") -> DataFrame:
+    """The ``k`` words that set each group apart from all others, by log-likelihood, ties kept.
+
+    ``counts`` holds (group, word, count). Returns (group, word, own_count,
+    other_count, keyness, rank) for words that are more frequent in the group than
+    outside it; a lone group has none.
+    """
+    sizes = counts.groupBy(group).agg(F.sum(count).alias("_c"))
+    words = counts.groupBy("word").agg(F.sum(count).alias("_all"))
+    everything = counts.agg(F.sum(count)).scalar()
+    a, b, c = F.col("own_count"), F.col("other_count"), F.col("_c")
+    d = F.col("_everything") - c
+    joined = counts.join(words, "word").join(sizes, group).select(
+        group, "word", F.col(count).alias("own_count"), (F.col("_all") - F.col(count)).alias("other_count"), "_c", everything.alias("_everything")
+    )
+    more_frequent = a.cast("decimal(19,0)") * d > b.cast("decimal(19,0)") * c
+    expected, elsewhere = c * ((a + b) / (c + d)), d * ((a + b) / (c + d))
+    keyness = 2 * (a * F.log(a / expected) + F.when(b > 0, b * F.log(b / elsewhere)).otherwise(0.0))
+    return top_words(joined.where(more_frequent).select(group, "word", "own_count", "other_count", keyness.alias("keyness")), [group], k, "keyness")
+
+
 def vocabulary_pairs(vocab: DataFrame, by: Sequence[str], word: str = "word") -> DataFrame:
     """All unordered pairs (word1 >= word2) of each group's words, self-pairs included."""
     a = vocab.select(*by, F.col(word).alias("word1"))

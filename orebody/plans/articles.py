@@ -16,7 +16,7 @@ from orebody.functions.numbers import format_percent
 from orebody.functions.text import tokenize_nonword
 from orebody.operators.cleaning import filter_keyword
 from orebody.operators.shares import group_share, subgroup_share
-from orebody.operators.words import word_counts
+from orebody.operators.words import characteristic_terms, word_counts
 from orebody.session import scratch_path, stage_table, table
 from orebody.sources.delimited import read_inferred
 from orebody.sources.sinks import observed_rows, record_line, write_lines, write_reports
@@ -108,6 +108,13 @@ def article_content_word_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return text_word_counts(_articles(spark, data_dir), "content")
 
 
+def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best characterise each article, weighed against how many articles hold them."""
+    articles = table(spark, data_dir, "articles").where("content is not null").select("url", "content").dropDuplicates(["url"])
+    words = stage_table(articles.select("url", F.array_remove(tokenize_nonword("content"), "").alias("tokens")), "article-words")
+    return characteristic_terms(words, "url", "tokens")
+
+
 def article_title_word_counts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title word occurrences per repaired day."""
     return text_word_counts(_articles(spark, data_dir), "title", per_day=True)
@@ -260,3 +267,15 @@ UNION ALL
 SELECT 'author', coalesce(strftime(day, '%Y-%m-%d'), 'None') || ' ' || coalesce(author, 'None') || ' '
        || printf('%.2f', pct) || '%' FROM s
 """
+
+ARTICLE_KEYWORDS_SQL = r"""
+WITH a AS (SELECT DISTINCT url, content FROM articles WHERE content IS NOT NULL),
+w AS (SELECT url, unnest(string_split_regex(lower(content), '\W+')) AS word FROM a),
+c AS (SELECT url, word, count(*) AS occurrences FROM w WHERE word <> '' GROUP BY ALL),
+x AS (
+  SELECT url, word, occurrences,
+    round(occurrences * ln((SELECT count(*) FROM a) / count(*) OVER (PARTITION BY word)), 6) AS weight
+  FROM c
+)
+SELECT url, word, occurrences, weight, rank() OVER (PARTITION BY url ORDER BY weight DESC) AS rank FROM x QUALIFY rank <= 10
+"""

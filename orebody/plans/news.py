@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from orebody.functions.dates import day_key
 from orebody.functions.text import UNICODE_SPACE_RUN, strip_non_letters, tokenize_whitespace
 from orebody.operators.cleaning import filter_tokens
+from orebody.operators.ranks import rank_correlation
 from orebody.operators.shares import group_sum_avg, subgroup_share
 from orebody.operators.words import (
+    contrasting_words,
     cooccurrence,
     cooccurrence_matrix,
     top_words,
@@ -31,6 +33,7 @@ from orebody.sources.sinks import observed_rows, write_csv, write_lines
 
 TEXT_COLUMNS = ("title", "headline", "source")
 SENTIMENTS = ("sentiment_title", "sentiment_headline")
+PLATFORMS = ("facenet", "plusring", "linkhub")
 VOCABULARY_SIZE = 100
 FILTER_WORDS = ("The", "of")
 
@@ -206,6 +209,38 @@ def source_key(c) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(col), UNICODE_SPACE_RUN, " "))
 
 
+def news_topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 title and headline words that set each topic apart from the others."""
+    cleaned = _cleaned(spark, data_dir)
+    both = cleaned.select("topic", F.concat(tokenize_whitespace("title"), tokenize_whitespace("headline")).alias("tokens"))
+    counted = stage_table(word_counts(both, "tokens", by=["topic"]), "topic-words")
+    found = contrasting_words(counted, "topic", VOCABULARY_SIZE)
+    return found.withColumnRenamed("own_count", "topic_count")
+
+
+def sentiment_popularity(items: DataFrame) -> DataFrame:
+    """Whether sentiment and popularity rise together: Spearman's coefficient per topic, platform and text part.
+
+    Items whose popularity on a platform is unknown (-1) don't count there; repeated rows count each time.
+    """
+    pairs = [
+        F.struct(F.lit(p).alias("platform"), F.lit(part).alias("text_part"), F.col(p).alias("popularity"), F.col(f"sentiment_{part}").alias("sentiment"))
+        for p in PLATFORMS
+        for part in ("title", "headline")
+    ]
+    keys = ["topic", "platform", "text_part"]
+    rows = items.select("topic", F.inline(F.array(*pairs)))
+    known = rank_correlation(rows.where("popularity <> -1"), keys, "popularity", "sentiment")
+    # A topic without any known popularity on a platform still has its row.
+    groups = rows.select(*keys).distinct()
+    return groups.join(known, keys, "left").select(*keys, F.coalesce("n_rows", F.lit(0)).alias("items"), "rank_correlation")
+
+
+def news_sentiment_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sentiment of titles and headlines goes with final popularity."""
+    return sentiment_popularity(table(spark, data_dir, "news_items"))
+
+
 def news_source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's share of a topic's news items, with spelling variants folded.
 
@@ -413,3 +448,42 @@ SELECT source, word, word_count FROM r WHERE rk = 1
 """
 
 NEWS_TOPIC_DAILY_ITEMS_SQL = _CLEANED_CTE + "SELECT topic, publish_day, count(*) AS items FROM c GROUP BY ALL"
+
+NEWS_SENTIMENT_POPULARITY_SQL = """
+WITH long AS (
+  SELECT topic, platform, text_part, CASE platform WHEN 'facenet' THEN facenet WHEN 'plusring' THEN plusring ELSE linkhub END AS p,
+    CASE text_part WHEN 'title' THEN sentiment_title ELSE sentiment_headline END AS s
+  FROM news_items, (SELECT unnest(['facenet', 'plusring', 'linkhub']) AS platform), (SELECT unnest(['title', 'headline']) AS text_part)
+),
+known AS (SELECT * FROM long WHERE p <> -1),
+ranked AS (
+  SELECT topic, platform, text_part,
+    rank() OVER (PARTITION BY topic, platform, text_part ORDER BY p) + (count(*) OVER (PARTITION BY topic, platform, text_part, p) - 1) / 2 AS x,
+    rank() OVER (PARTITION BY topic, platform, text_part ORDER BY s) + (count(*) OVER (PARTITION BY topic, platform, text_part, s) - 1) / 2 AS y
+  FROM known
+),
+c AS (
+  SELECT topic, platform, text_part, count(*) AS items,
+    CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation
+  FROM ranked GROUP BY ALL
+)
+SELECT topic, platform, text_part, coalesce(items, 0) AS items, rank_correlation
+FROM (SELECT DISTINCT topic, platform, text_part FROM long) LEFT JOIN c USING (topic, platform, text_part)
+"""
+
+NEWS_TOPIC_KEYWORDS_SQL = f"""
+WITH w AS (
+  SELECT topic, word, sum(word_count) AS a
+  FROM (({NEWS_TITLE_WORD_COUNTS_PER_TOPIC_SQL}) UNION ALL ({NEWS_HEADLINE_WORD_COUNTS_PER_TOPIC_SQL})) GROUP BY ALL
+),
+x AS (
+  SELECT topic, word, a, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY topic) AS c, sum(a) OVER () AS total FROM w
+),
+y AS (
+  SELECT topic, word, a, b,
+    2 * (a * ln(a / (c * ((a + b) / total))) + CASE WHEN b > 0 THEN b * ln(b / ((total - c) * ((a + b) / total))) ELSE 0 END) AS keyness
+  FROM x WHERE a * (total - c) > b * c
+)
+SELECT topic, word, a::BIGINT AS topic_count, b::BIGINT AS other_count, keyness, rank() OVER (PARTITION BY topic ORDER BY keyness DESC) AS rank
+FROM y QUALIFY rank <= 100
+"""

@@ -17,16 +17,19 @@ Stories are de-duplicated first (rows with the same content count once).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orebody.functions.hashing import universal_coefficients
-from orebody.functions.text import clean_text, strip_non_letters, tokenize_whitespace, word_shingles
+from orebody.functions.text import clean_text, sorted_shingles, strip_non_letters, tokenize_whitespace, word_shingles
 from orebody.operators.index import with_dense_index
 from orebody.operators.lsh import band_jaccard_pairs, exact_band_pairs, pair_jaccard
 from orebody.operators.minhash import permutation_signatures, universal_signatures
+from orebody.operators.set_join import rarity_ordered_sets, similar_sets
 from orebody.operators.shingles import (
     adjacent_incidence,
     containment_incidence,
@@ -34,7 +37,7 @@ from orebody.operators.shingles import (
     indexed_vocabulary,
     shingle_universe,
 )
-from orebody.session import materialize, stage_table, table
+from orebody.session import materialize, scratch_path, stage_table, table
 from orebody.sources.delimited import read_quoted
 from orebody.sources.sinks import write_csv
 
@@ -46,6 +49,10 @@ PERMUTATIONS = 20
 PERMUTATION_BANDS = 5
 PERMUTATION_SEED = 7
 JACCARD_THRESHOLD = 0.5
+PROFILED_SIZES = (2, 3, 4, 5)
+#: From here on two stories count as near copies.
+SIMILAR_PERCENT = 80
+EVALUATED_PERCENTS = (50, 60, 70, 80, 90)
 
 
 def distinct_stories(raw: DataFrame) -> DataFrame:
@@ -108,12 +115,14 @@ def hashing_pipeline(
 
     The cleaned stories are written once to the shared folder: the
     vocabulary, the incidence and the signatures all read them, so the
-    de-duplication shuffle and the cleaning run a single time.
+    de-duplication shuffle and the cleaning run a single time. So is the
+    incidence, which signatures, pairs and exports read.
     """
     if bands <= 0 or num_hashes % bands != 0:
         raise ValueError(f"{bands} bands cannot split a signature of {num_hashes} values")
     cleaned = stage_table(clean_stories(stories), "stories-cleaned")
     incidence, vocab = feature_incidence(term_features(story_shingles(cleaned, k), k), "new_id", "features")
+    incidence = stage_table(incidence, "story-features")
     m = vocab.count()
     a, b = universal_coefficients(num_hashes, seed)
     signatures = materialize(universal_signatures(incidence, cleaned, "new_id", a, b, m))
@@ -157,10 +166,9 @@ def permutation_pipeline(
         shingle_universe(adjacent_incidence(tokens, "new_id", "tokens", k)), "shingle", "shingle_id"
     )
     m = universe.count()
-    incidence = containment_incidence(tokens, "new_id", "tokens", universe.select("shingle"), k)
-    indexed = incidence.join(universe, "shingle")
+    incidence = stage_table(containment_incidence(tokens, "new_id", "tokens", universe), "held-shingles")
     signatures = materialize(
-        permutation_signatures(indexed, tokens, "new_id", m, num_hashes, seed, index_col="shingle_id")
+        permutation_signatures(incidence, tokens, "new_id", m, num_hashes, seed, index_col="shingle_id")
     )
     pairs = band_jaccard_pairs(signatures, "new_id", num_hashes, bands, threshold)
     return Permutation(tokens, universe, incidence, signatures, pairs)
@@ -224,6 +232,53 @@ def candidate_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_jaccard(run.pairs, run.incidence, "new_id", "feature_id")
 
 
+def similar_stories(cleaned: DataFrame, percent: int) -> DataFrame:
+    """Every pair of cleaned stories (doc1 < doc2, jaccard) whose feature sets are similar by ``percent`` or more."""
+    features = term_features(story_shingles(cleaned)).select("new_id", F.explode("features").alias("feature"))
+    return similar_sets(rarity_ordered_sets(features, "new_id", "feature"), "new_id", percent)
+
+
+def similar_story_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of stories whose words agree by 80 percent or more, none missed."""
+    return similar_stories(clean_story_text(spark, data_dir), SIMILAR_PERCENT)
+
+
+def evaluate_candidates(similar: DataFrame, candidates: DataFrame, levels: tuple[int, ...] = EVALUATED_PERCENTS) -> DataFrame:
+    """Recall and precision of ``candidates`` (doc1, doc2) against all ``similar`` pairs (doc1, doc2, jaccard), per level.
+
+    A level counts the pairs similar by that many percent or more; ``similar``
+    must hold all pairs from the lowest level up. A ratio whose divisor is 0 is null.
+    """
+    found = similar.join(candidates.select("doc1", "doc2", F.lit(True).alias("_found")), ["doc1", "doc2"], "left")
+    # A quotient of whole numbers is at least the quotient p / 100 exactly when the numbers are, rounded or not.
+    reached = [F.col("jaccard") >= F.lit(level) / 100 for level in levels]
+    counts = found.agg(
+        *[F.count_if(hit).alias(f"s{level}") for level, hit in zip(levels, reached)],
+        *[F.count_if(hit & F.col("_found")).alias(f"f{level}") for level, hit in zip(levels, reached)],
+    )
+    rows = F.array(*[F.struct(F.lit(p).alias("min_percent"), F.col(f"s{p}").alias("similar_pairs"), F.col(f"f{p}").alias("found_pairs")) for p in levels])
+    total = candidates.agg(F.count(F.lit(1)).alias("candidate_pairs")).scalar()
+    return counts.select(F.inline(rows)).withColumn("candidate_pairs", total).select(
+        "*",
+        F.expr("try_divide(found_pairs, similar_pairs)").alias("recall"),
+        F.expr("try_divide(found_pairs, candidate_pairs)").alias("precision"),
+    )
+
+
+def near_dup_evaluation_job(spark: SparkSession, data_dir: str, missed_path: str | None = None) -> DataFrame:
+    """How many truly similar stories the exact-band search finds, and how many of its candidates are similar.
+
+    Writes the pairs similar by 80 percent that the search missed as CSV to
+    ``missed_path`` (by default in the session's shared folder).
+    """
+    run = hashing_pipeline(_stories(spark, data_dir))
+    candidates = stage_table(featured_pairs(run), "candidate-pairs")
+    similar = stage_table(similar_stories(run.cleaned, min(EVALUATED_PERCENTS)), "similar-pairs")
+    missed = similar.where(F.col("jaccard") >= F.lit(SIMILAR_PERCENT) / 100).join(candidates, ["doc1", "doc2"], "left_anti")
+    write_csv(missed, missed_path or scratch_path(spark, "missed-pairs"))
+    return evaluate_candidates(similar, candidates)
+
+
 def characteristic_matrix(incidence: DataFrame, vocab: DataFrame, chosen: DataFrame, width: int = 256) -> DataFrame:
     """Dense 0/1 matrix of vocabulary features by chosen stories, in blocks of ``width`` stories.
 
@@ -276,6 +331,28 @@ def shingle_containment_incidence(spark: SparkSession, data_dir: str) -> DataFra
     return containment_incidence(tokens, "new_id", "tokens", universe)
 
 
+def shingle_sizes(tokens: DataFrame, sizes: Sequence[int] = PROFILED_SIZES) -> DataFrame:
+    """How many shingles of each size a story (new_id, tokens) holds: k, new_id, adjacent_shingles, contained_shingles.
+
+    Contained shingles are counted where they are found and never written out.
+    """
+    tokens = stage_table(tokens, "story-tokens")
+    profiles = []
+    for k in sizes:
+        own = tokens.select("new_id", F.size(F.array_distinct(sorted_shingles("tokens", k))).cast("bigint").alias("adjacent_shingles"))
+        universe = shingle_universe(adjacent_incidence(tokens, "new_id", "tokens", k))
+        held = containment_incidence(tokens, "new_id", "tokens", universe).groupBy("new_id").agg(F.count(F.lit(1)).alias("_n"))
+        profiles.append(
+            own.join(held, "new_id", "left").select(F.lit(k).alias("k"), "new_id", "adjacent_shingles", F.coalesce("_n", F.lit(0)).alias("contained_shingles"))
+        )
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def story_shingle_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingles per story for sizes 2 to 5, by adjacency and by containment, to choose the size of the search."""
+    return shingle_sizes(story_letter_tokens(spark, data_dir))
+
+
 def permutation_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-value permutation MinHash signature of each story with a body."""
     return permutation_pipeline(story_letter_tokens(spark, data_dir)).signatures
@@ -405,6 +482,34 @@ SELECT p.doc1, p.doc2,
 FROM pairs p LEFT JOIN f a ON a.new_id = p.doc1 LEFT JOIN f b ON b.new_id = p.doc2
 """
 
+_SIMILAR_PAIRS = """
+, f AS (SELECT new_id, list(feature) AS fs, len(fs) AS n FROM inc GROUP BY new_id),
+o AS (
+  SELECT a.new_id AS doc1, b.new_id AS doc2, count(*) AS i
+  FROM inc a JOIN inc b ON a.feature = b.feature AND a.new_id < b.new_id GROUP BY ALL
+),
+alike AS (
+  SELECT doc1, doc2, i, x.n + y.n - i AS u, i / (x.n + y.n - i) AS jaccard
+  FROM o JOIN f x ON x.new_id = doc1 JOIN f y ON y.new_id = doc2
+)
+"""
+
+SIMILAR_STORY_PAIRS_SQL = _CLEAN_CTE + _SIMILAR_PAIRS + "SELECT doc1, doc2, jaccard FROM alike WHERE 100 * i >= 80 * u"
+
+NEAR_DUP_EVALUATION_JOB_SQL = _SIG_CTE + _EXACT_PAIRS + _SIMILAR_PAIRS + """
+, candidates AS (
+  SELECT doc1, doc2 FROM pairs WHERE doc1 IN (SELECT new_id FROM inc) AND doc2 IN (SELECT new_id FROM inc)
+),
+levels AS (
+  SELECT p AS min_percent,
+    (SELECT count(*) FROM alike WHERE 100 * i >= p * u) AS similar_pairs,
+    (SELECT count(*) FROM alike JOIN candidates USING (doc1, doc2) WHERE 100 * i >= p * u) AS found_pairs,
+    (SELECT count(*) FROM candidates) AS candidate_pairs
+  FROM (SELECT unnest([50, 60, 70, 80, 90]) AS p)
+)
+SELECT *, found_pairs / nullif(similar_pairs, 0) AS recall, found_pairs / nullif(candidate_pairs, 0) AS "precision" FROM levels
+"""
+
 BAND_JACCARD_CANDIDATE_PAIRS_SQL = _SIG_CTE + """
 , bands AS (SELECT new_id, unnest(range(5)) AS band, signature FROM sig),
 sets AS (SELECT new_id, band, list_distinct(signature[band * 4 + 1:band * 4 + 4]) AS vals FROM bands)
@@ -435,3 +540,13 @@ ADJACENT_SHINGLE_INCIDENCE_SQL = _LETTERS_CTE + "SELECT new_id, shingle FROM adj
 SHINGLE_CONTAINMENT_INCIDENCE_SQL = _LETTERS_CTE + """
 SELECT t.new_id, uni.shingle FROM t, uni WHERE list_has_all(t.tokens, uni.shingle)
 """
+
+STORY_SHINGLE_SIZE_PROFILE_SQL = _LETTERS_CTE + """
+, a AS (
+  SELECT k, new_id, list_distinct(list_transform(range(1, greatest(len(tokens) - k + 2, 1)), lambda i: list_sort(tokens[i:i + k - 1]))) AS own
+  FROM t, (SELECT unnest([2, 3, 4, 5]) AS k)
+),
+u AS (SELECT DISTINCT k, unnest(own) AS shingle FROM a),
+c AS (SELECT k, new_id, count(*) AS n FROM t, u WHERE list_has_all(t.tokens, u.shingle) GROUP BY ALL)
+SELECT a.k, a.new_id, len(own) AS adjacent_shingles, coalesce(c.n, 0) AS contained_shingles FROM a LEFT JOIN c USING (k, new_id)
+"""

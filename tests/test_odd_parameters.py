@@ -28,7 +28,7 @@ def test_containment_needs_every_word(spark, k):
     universe = [list(c) for c in combinations("abcdef", k)]
     tokens = spark.createDataFrame([(i, t.split()) for i, t in docs.items()], "new_id long, tokens array<string>")
     shingles = spark.createDataFrame([(u,) for u in universe], "shingle array<string>")
-    got = {(r.new_id, *r.shingle) for r in containment_incidence(tokens, "new_id", "tokens", shingles, k).collect()}
+    got = {(r.new_id, *r.shingle) for r in containment_incidence(tokens, "new_id", "tokens", shingles).collect()}
     assert got == {(i, *u) for i, t in docs.items() for u in universe if set(u) <= set(t.split())}
 
 

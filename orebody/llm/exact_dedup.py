@@ -177,8 +177,9 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Identical rows that share the key are reduced to one. All columns stay as
     they are; rows of a group without any key are reduced to one as well.
     """
-    rows = docs.withColumn("_digest", text_digest(F.col(text))).withColumn("_key", F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)))
-    winners = _merged(rows.select("_digest", F.col(key).cast("bigint").alias("_key"))).select(
+    number = F.col(key).cast("bigint")
+    rows = docs.select(F.struct("*").alias("record"), text_digest(F.col(text)).alias("_digest"), F.coalesce(number, F.lit(NO_KEY)).alias("_key"))
+    winners = _merged(docs.select(text_digest(F.col(text)).alias("_digest"), number.alias("_key"))).select(
         F.col("digest").alias("_digest"), F.col("winner").alias("_key")
     )
-    return rows.join(winners, ["_digest", "_key"]).dropDuplicates(["_digest", "_key"]).select(*docs.columns)
+    return rows.join(winners, ["_digest", "_key"]).dropDuplicates(["_digest", "_key"]).select("record.*")

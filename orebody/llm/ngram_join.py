@@ -22,6 +22,8 @@ from orebody.session import materialize, stage_table
 
 #: Members of a bucket or class that one task compares with as many others.
 BLOCK = 512
+#: Classes of document ids that are marked for all tasks, some 20 MB.
+MARKS = 1 << 20
 #: N-grams that the members of a class have in one block, so that long texts fit in memory too.
 BLOCK_GRAMS = 1 << 20
 
@@ -236,8 +238,12 @@ def similar_text_classes(
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "set": [ngrams(w, n).view(np.int64) for w in batch["words"]]})
 
-    # Only the texts move here, not their words; rows that repeat a key count once.
-    candidates = read.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Most texts have no candidate. A mark per class of ids, MARKS at most, drops them before any text moves.
+    # Only the texts move then, not their words; rows that repeat a key count once.
+    asked = materialize(met.select("doc_id").distinct())
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).cast("int")
+    marked = read.withColumn("mark", mark).join(F.broadcast(asked.select(mark.alias("mark")).distinct()), "mark", "left_semi")
+    candidates = marked.drop("mark").join(asked, "doc_id", "left_semi")
     sets = candidates.select("doc_id", hashed.alias("words")).mapInPandas(gram_sets, "doc_id bigint, set array<bigint>")
     sets = stage_table(sets.dropDuplicates(["doc_id"]).withColumn("grams", F.size("set")), "ngrams")
 
@@ -280,5 +286,5 @@ def drop_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Rows without a key stay too. ``settings`` are those of ``similar_text_classes``.
     """
     classes = similar_text_classes(docs, key, text, count_links=False, **settings)
-    gone = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    gone = classes.where("doc_id <> class_id").select("doc_id").distinct()
+    return docs.select(F.struct("*").alias("record"), F.col(key).alias("doc_id")).join(gone, "doc_id", "left_anti").select("record.*")

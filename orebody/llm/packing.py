@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orebody.llm.token_automaton import encoding
 from orebody.session import stage_table
 
 CAPACITY = 1024
@@ -28,6 +30,8 @@ END_ID = 0
 #: How the byte-level vocabulary splits text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: White space that the fast encoder can't take in one piece.
+LONG_SPACE = re.compile(r"\s{100000}")
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part int, nth bigint"
 
 
@@ -45,7 +49,8 @@ def token_pieces(
 ) -> DataFrame:
     """Each document's ids, closed by id 0 and cut every 1024 ids.
 
-    A null text counts as empty and gives the closing id alone. ``nth`` counts
+    A null text counts as empty and gives the closing id alone; repeated rows
+    are packed as often as they occur; texts may have any length. ``nth`` counts
     the pieces of one length within their task ``part``. ``keep_ids`` adds the
     ids themselves as little-endian 16-bit numbers, which this vocabulary fits.
     """
@@ -56,7 +61,12 @@ def token_pieces(
             rows = []
             for doc_id, content in zip(batch["doc_id"], batch["text"], strict=True):
                 content = content or ""
-                ids = encoder.encode(content, allowed_special="all") if SPECIAL in content else encoder.encode_ordinary(content)
+                if len(content) > 100_000 and LONG_SPACE.search(content):
+                    ids = encoding(os.path.join(tokenizer_dir, "byte_bpe_50k.json")).encode(content)
+                elif SPECIAL in content:
+                    ids = encoder.encode(content, allowed_special="all")
+                else:
+                    ids = encoder.encode_ordinary(content)
                 ids = np.array([*ids, END_ID], dtype="<u4")
                 for start in range(0, len(ids), CAPACITY):
                     piece = ids[start : start + CAPACITY]

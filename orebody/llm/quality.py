@@ -162,22 +162,27 @@ def held_out(key: str) -> Column:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
-    """Fit on at most ``max_rows`` labelled rows outside the held-out third, drawn by a hash of their key."""
+    """Fit on at most ``max_rows`` labelled rows outside the held-out third, drawn by a hash of their key.
+
+    Only ``doc_id`` and ``text`` of ``docs`` are read, whatever other columns it
+    has. Rows without a key or label teach nothing; a null text counts as empty; repeated
+    documents count up to twice on average.
+    """
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows).select(F.col("doc_id").alias("id"), "quality")
+    drawn = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows).select("doc_id", "quality")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"x": [features(t) for t in batch["text"]], "y": batch["quality"].astype("float64")})
 
-    pairs = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("id")).select("text", "quality")
+    pairs = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality")
     rows = pairs.mapInPandas(measure, "x array<double>, y double").limit(2 * max_rows).toPandas()
     x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     return fit(x, rows["y"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", score: str = "quality_score") -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1: how likely the text is a good one."""
+    """``docs`` with a column ``score`` from 0 to 1: how likely the text is a good one. Null texts count as empty."""
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:

@@ -35,7 +35,11 @@ from orebody.session import materialize, scratch_path
 #: Length in bytes of the strings compared, and of the samples inside them.
 WIDTH, SAMPLE = 50, 24
 BLOCK_BYTES = 1 << 20
+#: Bytes hashed at once; a hash takes eight times the room of its text.
+SLICE = 1 << 16
 LAST = np.iinfo(np.int64).max
+#: Other columns travel as JSON; times keep their microseconds.
+TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 TEXTS = "block bigint, ids binary, sizes binary, text binary, carry array<string>"
 KEYS = "bucket int, block bigint, keys binary, docs binary, first_doc bigint"
 SAMPLED, STARTS = 1, 2
@@ -54,15 +58,15 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the strings of SAMPLE and of WIDTH bytes that start at each byte, as far as they fit."""
+def window_hashes(data: np.ndarray, whole: bool) -> np.ndarray:
+    """Hashes of the strings of SAMPLE bytes, or of WIDTH bytes if ``whole``, that start at each byte, as far as they fit."""
     one = data.astype(np.uint64) + np.uint64(1)
     two = _mixed(one[:-1], one[1:])
     four = _mixed(two[:-2], two[2:])
     eight = _mixed(four[:-4], four[4:])
     sixteen = _mixed(eight[:-8], eight[8:])
     sample = _mixed(sixteen[:-8], eight[16:])
-    return sample, _mixed(_mixed(sample[:-24], sample[24:])[:-2], two[48:])
+    return _mixed(_mixed(sample[:-24], sample[24:])[:-2], two[48:]) if whole else sample
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,13 +125,14 @@ class Block:
         self.ends = np.cumsum(self.sizes)
         self.begins = self.ends - self.sizes
         self.carry = row.carry
-        samples, self.strings = window_hashes(self.data)
-        least = sliding_least(samples, WIDTH - SAMPLE + 1)
         length = int(self.ends[-1])
+        least = np.empty(length, dtype=np.uint64)
+        for start in range(0, length, SLICE):
+            samples = window_hashes(self.data[start : min(start + SLICE, length) + WIDTH], whole=False)
+            least[start : start + SLICE] = sliding_least(samples, WIDTH - SAMPLE + 1)[: length - start][:SLICE]
         doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
         fits = np.arange(length) + WIDTH <= self.ends[doc]
         # Neighbouring starts mostly share their sample: runs of them are judged as one.
-        least = least[:length]
         changed = np.r_[True, (least[1:] != least[:-1]) | (doc[1:] != doc[:-1]) | (fits[1:] != fits[:-1])][:length]
         self.run_starts = np.flatnonzero(changed)
         self.run_ends = np.r_[self.run_starts[1:], length]
@@ -158,7 +163,16 @@ class Block:
         before = np.cumsum(sizes) - sizes
         self.starts = np.repeat(self.run_starts[runs] - before, sizes) + np.arange(sizes.sum())
         self.start_docs = self.ids[np.repeat(self.run_docs[runs], sizes)]
-        self.shared = Sorted(self.strings[self.starts], self.start_docs)
+        self.shared = Sorted(self._strings_at(self.starts), self.start_docs)
+
+    def _strings_at(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the strings of WIDTH bytes at these places, which are in order."""
+        strings = np.empty(len(starts), dtype=np.uint64)
+        slices = np.arange(0, self.ends[-1] + SLICE, SLICE)
+        for start, i, j in zip(slices, np.searchsorted(starts, slices), np.searchsorted(starts, slices + SLICE), strict=True):
+            if i < j:
+                strings[i:j] = window_hashes(self.data[start : start + SLICE + WIDTH], whole=True)[starts[i:j] - start]
+        return strings
 
     @staticmethod
     def _earlier(keys: Sorted, docs: np.ndarray, answers: np.ndarray) -> np.ndarray:
@@ -239,7 +253,7 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows = docs.select(
         F.coalesce(F.col(key).cast("bigint"), F.lit(int(LAST))).alias("doc_id"),
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
-        F.to_json(F.struct(*others)).alias("carry"),
+        F.to_json(F.struct(*others), TIMES).alias("carry"),
     )
     # Bucketed by block, the texts stay where they are while answers are brought to them.
     name = f"text_blocks_{uuid.uuid4().hex}"
@@ -296,7 +310,7 @@ def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return kept.map(lambda data: data.decode("utf-8", "ignore"))
 
     others = StructType([field for field in docs.schema if field.name != text])
-    record = F.from_json("record", others)
+    record = F.from_json("record", others, TIMES)
     rows = cut.select(*[record[c].alias(c) for c in others.names], readable("kept").alias(text))
     if length in docs.columns:
         rows = rows.withColumn(length, F.length(text).cast(docs.schema[length].dataType))

@@ -22,7 +22,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that the quality classifier rejects."""
     small_batches(spark)
     model = quality.train_quality(docs, table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model, score="_score").where("_score >= 0.5").select(*docs.columns)
+    records = docs.select(F.struct("*").alias("record"), "text")
+    return quality.score_quality(records, model, score="score").where("score >= 0.5").select("record.*")
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,10 +101,15 @@ class Sorted:
         self.place = np.empty(len(keys), dtype=np.int64)
         self.place[order] = np.cumsum(first) - 1
 
-    def rows(self, block: int, docs: np.ndarray, n_buckets: int) -> pd.DataFrame:
-        """The keys as one row for each bucket; buckets are ranges of keys."""
-        bucket = ((self.keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-        cuts = np.searchsorted(bucket, np.arange(n_buckets + 1, dtype=np.uint64))
+    def rows(self, block: int, docs: np.ndarray, n_buckets: int, least_of: int = 1) -> pd.DataFrame:
+        """The keys as one row for each bucket.
+
+        Buckets are ranges of keys that hold equally many. Keys that are the least of
+        several hashes crowd at the lower end, where the ranges are narrower.
+        """
+        place = (self.keys >> np.uint64(11)).astype(np.float64) / 2**53
+        bucket = np.minimum((1 - (1 - place) ** least_of) * n_buckets, n_buckets - 1).astype(np.int64)
+        cuts = np.searchsorted(bucket, np.arange(n_buckets + 1))
         first = int(docs.min()) if len(docs) else 0  # a block's documents are mostly close to each other
         rows = [
             (b, block, _planes(np.diff(self.keys[i:j], prepend=np.uint64(0))), _planes(docs[i:j] - first), first)
@@ -150,7 +155,7 @@ class Block:
 
     def ask_samples(self, n_buckets: int) -> Iterator[pd.DataFrame]:
         """Whole texts are asked for in buckets of their own, below zero."""
-        yield self.samples.rows(self.number, np.zeros(len(self.samples.keys), dtype=np.int64), n_buckets)
+        yield self.samples.rows(self.number, np.zeros(len(self.samples.keys), dtype=np.int64), n_buckets, WIDTH - SAMPLE + 1)
         yield self.whole.rows(self.number, self.whole.least, n_buckets).assign(bucket=lambda d: -1 - d["bucket"])
 
     def learn_samples(self, answers: pd.DataFrame) -> None:

@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,20 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :]) if done < width else values
 
 
+@lru_cache(maxsize=8)
+def bucket_edges(n_buckets: int, least_of: int) -> np.ndarray:
+    """Where to cut the range of 64-bit hashes into buckets of equal expected size.
+
+    Hashes that are the least of ``least_of`` neighbours crowd at the lower end:
+    one with a share ``r`` of the range above it is the least of some window with
+    probability ``w r^(w-1) - (w-1) r^w``, which is summed up here.
+    """
+    place = np.linspace(0, 1, 1 << 16) ** 2
+    above = 1 - place
+    share = (1 - above**least_of - (least_of - 1) / (least_of + 1) * (1 - above ** (least_of + 1))) * (least_of + 1) / 2
+    return (np.interp(np.arange(1, n_buckets) / n_buckets, share, place) * 2.0**64).astype(np.uint64)
+
+
 def _planes(values: np.ndarray) -> bytes:
     """64-bit numbers byte by byte: the upper bytes of small numbers compress to nothing."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -104,12 +119,10 @@ class Sorted:
     def rows(self, block: int, docs: np.ndarray, n_buckets: int, least_of: int = 1) -> pd.DataFrame:
         """The keys as one row for each bucket.
 
-        Buckets are ranges of keys that hold equally many. Keys that are the least of
-        several hashes crowd at the lower end, where the ranges are narrower.
+        Buckets are ranges of keys that hold about equally many; ``least_of`` is that of ``bucket_edges``.
         """
-        place = (self.keys >> np.uint64(11)).astype(np.float64) / 2**53
-        bucket = np.minimum((1 - (1 - place) ** least_of) * n_buckets, n_buckets - 1).astype(np.int64)
-        cuts = np.searchsorted(bucket, np.arange(n_buckets + 1))
+        inner = np.searchsorted(self.keys, bucket_edges(n_buckets, least_of))
+        cuts = np.r_[0, inner, len(self.keys)]
         first = int(docs.min()) if len(docs) else 0  # a block's documents are mostly close to each other
         rows = [
             (b, block, _planes(np.diff(self.keys[i:j], prepend=np.uint64(0))), _planes(docs[i:j] - first), first)

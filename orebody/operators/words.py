@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orebody.session import materialize
 
+#: Vocabulary entries that every task may hold; it then counts up to their square, 8 MB for each group.
+MAX_SENT_WORDS = 1024
 
 def word_counts(
     df: DataFrame,
@@ -85,6 +91,45 @@ def vocabulary_pairs(vocab: DataFrame, by: Sequence[str], word: str = "word") ->
     return a.join(b, list(by)).where(F.col("word1") >= F.col("word2"))
 
 
+def _count_pairs(words: list[str]):
+    """Counts, over the token lists of one task, how many lists of each ``place`` hold every two of ``words``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n = pa.array(words, pa.string()), len(words)
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            tokens, places = batch.column(0), batch.column(1).to_numpy(zero_copy_only=False)
+            found = pc.index_in(tokens.flatten(), value_set=known)
+            held = pc.is_valid(found)
+            rows = pc.filter(pc.list_parent_indices(tokens), held).to_numpy()
+            hits = np.unique(rows.astype(np.int64) * n + pc.filter(found, held).to_numpy())
+            rows, at = hits // n, hits % n
+            # Every hit is paired with all hits of its row, which lie side by side.
+            starts, sizes = np.searchsorted(rows, rows), np.bincount(rows)[rows] if len(rows) else rows
+            first = np.repeat(np.arange(len(rows)), sizes)
+            second = np.arange(len(first)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[first]
+            codes, at_place = at[first] * n + at[second], places[rows[first]]
+            for place in np.unique(at_place):
+                totals[place] = totals.get(place, 0) + np.bincount(codes[at_place == place], minlength=n * n)
+        for place, total in totals.items():
+            codes = np.flatnonzero(total)
+            columns = [np.full(len(codes), place), codes // n, codes % n, total[codes]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int32(), pa.int64()))], ["place", "a", "b", "n"])
+
+    return count
+
+
+def _pairs_by_join(docs: DataFrame, tokens_col: str, vocab: DataFrame, group_col: str, word: str, within_group: bool) -> DataFrame:
+    """Pair counts for vocabularies too large to be sent to every task: a row's words meet their groups in a join."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(group_col).alias("_own"), F.array_distinct(tokens_col).alias("_words"))
+    rows = numbered.select("_row", "_own", F.explode("_words").alias("_word"))
+    met = rows.join(vocab.select(F.col(group_col).alias("_g"), F.col(word).alias("_word")), "_word")
+    met = met.where(F.col("_own") == F.col("_g")) if within_group else met
+    hits = met.groupBy("_row", "_g").agg(F.collect_list("_word").alias("_hit"))
+    pairs = hits.select("_g", "_hit", F.explode("_hit").alias("word1")).select("_g", "word1", F.explode("_hit").alias("word2"))
+    return pairs.groupBy("_g", "word1", "word2").agg(F.count(F.lit(1)).alias("n_rows")).withColumnRenamed("_g", group_col)
+
+
 def cooccurrence(
     docs: DataFrame,
     tokens_col: str,
@@ -92,41 +137,34 @@ def cooccurrence(
     group_col: str,
     word: str = "word",
     within_group: bool = False,
+    max_words: int = MAX_SENT_WORDS,
 ) -> DataFrame:
     """For each group's vocabulary, how many rows hold each ordered pair of its words.
 
-    ``vocab`` holds (group_col, word): a few groups with some hundred words
-    each. Rows of every group are counted unless ``within_group``, which
-    counts only rows of the vocabulary's own group. The vocabularies reach
-    every row as one constant, so a row's words are matched and paired where
-    the row is, and only partial pair counts are shuffled. Counts are then
-    mirrored to both orders; pairs that never meet get no row.
+    ``vocab`` holds (group_col, word). Rows of every group are counted unless
+    ``within_group``, which counts only rows of the vocabulary's own group.
+    Pairs that never meet get no row. A vocabulary of up to ``max_words``
+    entries is sent to every task, which counts pairs where the rows are, so
+    only sums are shuffled; a larger one is joined.
     """
-    lists = (
-        vocab.where(F.col(word).isNotNull())
-        .groupBy(F.col(group_col).alias("group"))
-        .agg(F.collect_set(word).alias("words"))
-        .agg(F.collect_list(F.struct("group", "words")))
-        .scalar()
-    )
-    rows = docs.select(F.col(tokens_col).alias("_ws"), F.col(group_col).alias("_own"), lists.alias("_lists"))
+    vocab = materialize(vocab.where(F.col(word).isNotNull() & F.col(group_col).isNotNull()).select(group_col, word).distinct())
+    entries = vocab.limit(max_words + 1).collect()
+    if len(entries) > max_words:
+        return _pairs_by_join(docs, tokens_col, vocab, group_col, word, within_group)
+    if not entries:
+        return vocab.select(group_col, F.col(word).alias("word1"), F.col(word).alias("word2"), F.lit(0).cast("bigint").alias("n_rows"))
+    words, groups = sorted({e[1] for e in entries}), sorted({e[0] for e in entries})
+    own = F.array_position(F.array(*map(F.lit, groups)), F.col(group_col)).cast("int") if within_group else F.lit(0)
+    rows = docs.select(F.coalesce(tokens_col, F.array().cast("array<string>")).alias("tokens"), F.coalesce(own, F.lit(0)).alias("place"))
+    counted = rows.mapInArrow(_count_pairs(words), "place int, a int, b int, n bigint").groupBy("place", "a", "b").agg(F.sum("n").alias("n_rows"))
+    listed = F.array(*map(F.lit, words))
+    named = counted.select("place", F.get(listed, "a").alias("word1"), F.get(listed, "b").alias("word2"), "n_rows")
+    first, second = (vocab.select(F.col(group_col), F.col(word).alias(side)) for side in ("word1", "word2"))
+    # At most max_words entries, so both sides may be broadcast.
+    paired = named.join(F.broadcast(first), "word1").join(F.broadcast(second), [group_col, "word2"])
     if within_group:
-        rows = rows.withColumn("_lists", F.filter("_lists", lambda v: v["group"] == F.col("_own")))
-    hits = rows.select("_ws", F.explode("_lists").alias("_v")).select(
-        F.col("_v.group").alias("_g"), F.array_intersect("_ws", "_v.words").alias("_hit")
-    )
-    pairs = (
-        hits.select("_g", "_hit", F.explode("_hit").alias("word1"))
-        .select("_g", "word1", F.explode("_hit").alias("word2"))
-        .where(F.col("word1") >= F.col("word2"))
-    )
-    half = pairs.groupBy("_g", "word1", "word2").agg(F.count(F.lit(1)).alias("n_rows"))
-    forward = F.struct(F.col("word1").alias("a"), F.col("word2").alias("b"))
-    backward = F.struct(F.col("word2").alias("a"), F.col("word1").alias("b"))
-    orders = F.when(F.col("word1") == F.col("word2"), F.array(forward)).otherwise(F.array(forward, backward))
-    return half.select(F.col("_g").alias(group_col), "n_rows", F.explode(orders).alias("_p")).select(
-        group_col, F.col("_p.a").alias("word1"), F.col("_p.b").alias("word2"), "n_rows"
-    )
+        paired = paired.where(F.get(F.array(*map(F.lit, groups)), F.col("place") - 1) == F.col(group_col))
+    return paired.select(group_col, "word1", "word2", "n_rows")
 
 
 def cooccurrence_matrix(

@@ -5,9 +5,7 @@ from orebody.sources.sinks import (
     joined_text,
     observed_rows,
     record_line,
-    templated_lines,
     write_csv,
-    write_joined_text,
     write_lines,
 )
 
@@ -18,8 +16,6 @@ __all__ = [
     "read_inferred",
     "read_quoted",
     "record_line",
-    "templated_lines",
     "write_csv",
-    "write_joined_text",
     "write_lines",
 ]

@@ -94,12 +94,12 @@ def bucket_edges(n_buckets: int, least_of: int) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """64-bit numbers byte by byte: the upper bytes of small numbers compress to nothing."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers byte by byte, compressed: the upper bytes of small numbers shrink to nothing."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unplanes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 class Sorted:

@@ -208,7 +208,8 @@ class Block:
 
 def _answers(rows: pd.DataFrame, descending: bool = False) -> np.ndarray:
     """A block's answers in the order of its keys."""
-    return np.frombuffer(b"".join(rows.sort_values("bucket", ascending=not descending)["answers"]), np.uint8)
+    ordered = rows.sort_values("bucket", ascending=not descending)["answers"]
+    return np.frombuffer(b"".join(map(zstandard.decompress, ordered)), np.uint8)
 
 
 def _answer(round_: int):
@@ -220,7 +221,7 @@ def _answer(round_: int):
         several = np.bincount(held.place, minlength=len(held.keys)) > 1
         codes = several[held.place] * ELSEWHERE + (held.least[held.place] < docs) * EARLIER
         cuts = np.cumsum([len(p) for p in parts])[:-1]
-        answers = [c.tobytes() for c in np.split(codes.astype(np.uint8), cuts)]
+        answers = [zstandard.compress(c.tobytes(), 1) for c in np.split(codes.astype(np.uint8), cuts)]
         return pd.DataFrame({"block": rows["block"], "round": round_, "bucket": rows["bucket"], "answers": answers})
 
     return answer

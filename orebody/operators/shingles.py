@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orebody.functions.hashing import contains_all
 from orebody.functions.text import sorted_shingles
 from orebody.operators.index import with_dense_index
 
@@ -40,29 +39,35 @@ def shingle_universe(incidence: DataFrame) -> DataFrame:
 
 
 def containment_incidence(
-    docs: DataFrame, id_col: str, tokens_col: str, universe: DataFrame, chunk: int = 4096
+    docs: DataFrame, id_col: str, tokens_col: str, universe: DataFrame, k: int = 3, chunk: int = 4096
 ) -> DataFrame:
     """(doc, universe columns) whenever every word of the shingle occurs somewhere in the doc.
 
     Each shingle meets the documents that hold its rarest word (fewest
-    documents, ties by word), and each such document brings its words along,
-    so the rest is checked on the spot. A word that more than ``chunk``
+    documents, ties by word), which keeps the candidates close to the output
+    size, and stays where the documents also hold its other words (a semi-join
+    on (doc, word) for each of the ``k`` - 1). A word that more than ``chunk``
     documents hold is split: its documents are dealt over several joins. Each
-    (doc, shingle) is produced once. Shingles may have any number of words.
+    (doc, shingle) is produced once.
     """
-    held = docs.select(F.col(id_col).alias("_doc"), F.array_distinct(F.col(tokens_col)).alias("_words"))
-    freq = held.select(F.explode("_words").alias("_word")).groupBy("_word").agg(F.count(F.lit(1)).alias("_df"))
-    splits = F.ceil(F.col("_df") / chunk).cast("int")
+    words = docs.select(F.col(id_col).alias("_doc"), F.explode(F.array_distinct(F.col(tokens_col))).alias("_word"))
+    freq = words.groupBy("_word").agg(F.count(F.lit(1)).alias("_df"))
     parts = universe.select("shingle", F.explode(F.array_distinct("shingle")).alias("_word"))
     rarest = parts.join(freq, "_word").groupBy("shingle").agg(F.min(F.struct("_df", "_word")).alias("_rare"))
+    splits = F.ceil(F.col("_rare._df") / chunk).cast("int")
+    others = F.array_remove(F.array_distinct("shingle"), F.col("_rare._word"))
     asked = universe.join(rarest, "shingle").select(
-        *universe.columns, F.col("_rare._word").alias("_word"), F.explode(F.sequence(F.lit(0), F.ceil(F.col("_rare._df") / chunk).cast("int") - 1)).alias("_salt")
+        *universe.columns,
+        F.col("_rare._word").alias("_word"),
+        *[F.coalesce(F.get(others, F.lit(i)), F.col("_rare._word")).alias(f"_o{i}") for i in range(k - 1)],
+        F.explode(F.sequence(F.lit(0), splits - 1)).alias("_salt"),
     )
-    hot = freq.where(F.col("_df") > chunk).select("_word", splits.alias("_splits"))
-    listed = held.select("_doc", "_words", F.explode("_words").alias("_word")).join(hot, "_word", "left")
-    dealt = listed.withColumn("_salt", F.pmod(F.xxhash64("_doc"), F.coalesce("_splits", F.lit(1))).cast("int"))
-    met = dealt.join(asked, ["_word", "_salt"]).where(contains_all("_words", "shingle"))
-    return met.select(F.col("_doc").alias(id_col), *universe.columns)
+    hot = freq.where(F.col("_df") > chunk).select("_word", F.ceil(F.col("_df") / chunk).cast("int").alias("_splits"))
+    dealt = words.join(hot, "_word", "left").withColumn("_salt", F.pmod(F.xxhash64("_doc"), F.coalesce("_splits", F.lit(1))).cast("int"))
+    hits = dealt.select("_doc", "_word", "_salt").join(asked, ["_word", "_salt"])
+    for other in [f"_o{i}" for i in range(k - 1)]:
+        hits = hits.join(words.withColumnRenamed("_word", other), ["_doc", other], "left_semi")
+    return hits.select(F.col("_doc").alias(id_col), *universe.columns)
 
 
 def indexed_vocabulary(features: DataFrame, feature_col: str = "feature", index_col: str = "feature_id") -> DataFrame:

@@ -166,7 +166,7 @@ def permutation_pipeline(
         shingle_universe(adjacent_incidence(tokens, "new_id", "tokens", k)), "shingle", "shingle_id"
     )
     m = universe.count()
-    incidence = stage_table(containment_incidence(tokens, "new_id", "tokens", universe), "held-shingles")
+    incidence = stage_table(containment_incidence(tokens, "new_id", "tokens", universe, k), "held-shingles")
     signatures = materialize(
         permutation_signatures(incidence, tokens, "new_id", m, num_hashes, seed, index_col="shingle_id")
     )
@@ -341,7 +341,7 @@ def shingle_sizes(tokens: DataFrame, sizes: Sequence[int] = PROFILED_SIZES) -> D
     for k in sizes:
         own = tokens.select("new_id", F.size(F.array_distinct(sorted_shingles("tokens", k))).cast("bigint").alias("adjacent_shingles"))
         universe = shingle_universe(adjacent_incidence(tokens, "new_id", "tokens", k))
-        held = containment_incidence(tokens, "new_id", "tokens", universe).groupBy("new_id").agg(F.count(F.lit(1)).alias("_n"))
+        held = containment_incidence(tokens, "new_id", "tokens", universe, k).groupBy("new_id").agg(F.count(F.lit(1)).alias("_n"))
         profiles.append(
             own.join(held, "new_id", "left").select(F.lit(k).alias("k"), "new_id", "adjacent_shingles", F.coalesce("_n", F.lit(0)).alias("contained_shingles"))
         )

@@ -226,3 +226,11 @@ def test_small_story_set_incidence_and_signatures(spark):
         (1, "a b c"), (1, "b c d"), (2, "a b c"),
         (3, "a b c"), (3, "a b x"), (3, "b c y"), (3, "b x y"),
     }
+
+
+def test_token_filter_needs_every_word(spark):
+    from orebody.operators.cleaning import filter_tokens
+
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, ["b"]), (3, []), (4, None), (5, ["A", "b", None, "a"])], "id int, tokens array<string>")
+    assert [r.id for r in filter_tokens(df, "tokens", ["a", "b"]).orderBy("id").collect()] == [1, 5]
+    assert filter_tokens(df, "tokens", []).count() == 5

@@ -44,3 +44,7 @@ def test_containment_judges_candidates_where_they_arise(spark):
     held = containment_incidence(tokens, "new_id", "tokens", universe)
     # Three joins number the words of the shingles; the fourth gives the result.
     assert sum(_rows_out(held, "Join")) <= held.count() + 3 * universe.count()
+
+
+def test_shingle_sizes_broadcast_no_document_words(spark):
+    assert max(_rows_out(shingle_sizes(_stories(spark), (2, 3)), "BroadcastExchange"), default=0) <= 200

@@ -48,3 +48,10 @@ def test_containment_judges_candidates_where_they_arise(spark):
 
 def test_shingle_sizes_broadcast_no_document_words(spark):
     assert max(_rows_out(shingle_sizes(_stories(spark), (2, 3)), "BroadcastExchange"), default=0) <= 200
+
+
+def test_bands_that_share_one_value_do_not_meet(spark):
+    rows = [(i, [0, 3 * i + 1, 3 * i + 2, 3 * i + 3]) for i in range(300)] + [(300, [1, 2, 0, 9999])]
+    pairs = band_jaccard_pairs(spark.createDataFrame(rows, "new_id long, signature array<long>"), "new_id", 4, 1)
+    assert [(r.doc1, r.doc2) for r in pairs.collect()] == [(0, 300)]
+    assert sum(_rows_out(pairs, "Join")) < 10 * len(rows) + 100

@@ -50,6 +50,11 @@ def test_shingle_sizes_broadcast_no_document_words(spark):
     assert max(_rows_out(shingle_sizes(_stories(spark), (2, 3)), "BroadcastExchange"), default=0) <= 200
 
 
+def test_permutation_incidence_is_not_stored(spark):
+    run = permutation_pipeline(_stories(spark, 30))
+    assert not [f for f in run.incidence.inputFiles() if "held-shingles" in f]
+
+
 def test_bands_that_share_one_value_do_not_meet(spark):
     rows = [(i, [0, 3 * i + 1, 3 * i + 2, 3 * i + 3]) for i in range(300)] + [(300, [1, 2, 0, 9999])]
     pairs = band_jaccard_pairs(spark.createDataFrame(rows, "new_id long, signature array<long>"), "new_id", 4, 1)

@@ -60,3 +60,11 @@ def test_bands_that_share_one_value_do_not_meet(spark):
     pairs = band_jaccard_pairs(spark.createDataFrame(rows, "new_id long, signature array<long>"), "new_id", 4, 1)
     assert [(r.doc1, r.doc2) for r in pairs.collect()] == [(0, 300)]
     assert sum(_rows_out(pairs, "Join")) < 10 * len(rows) + 100
+
+
+def test_unlike_sets_are_told_apart_before_they_are_moved(spark):
+    made = random.Random(3)
+    sets = [(i, e) for i in range(100) for e in {i % 5, *made.sample(range(5, 400), 40)}]
+    similar = similar_sets(rarity_ordered_sets(spark.createDataFrame(sets, "id long, e long"), "id", "e"), "id", 50)
+    assert similar.count() == 0
+    assert sum(_rows_out(similar, "Join")) < 100

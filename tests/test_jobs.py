@@ -85,3 +85,18 @@ def test_news_report_job_writes_square_matrices(spark):
     assert set(os.listdir(os.path.join(root, "out"))) == set(rows)
     counts = _lines(os.path.join(root, "out", "Title_word_count_all"))
     assert counts[0] == "word,word_count" and len(counts) - 1 == rows["Title_word_count_all"]
+
+
+def test_permutation_search_writes_its_whole_incidence_compressed(spark, tmp_path):
+    from orebody.plans.sgml import near_dup_permutation_job
+
+    # Made-up records.
+    bodies = {1: "a b c d", 2: "c b a", 3: "a x b y c", 4: "a b"}
+    records = "".join(f'<REUTERS LEWISSPLIT="TRAIN" OLDID="1" NEWID="{i}"><TEXT><BODY>{b}</BODY></TEXT></REUTERS>\n' for i, b in bodies.items())
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.sgm").write_text(f"<!DOCTYPE x>\n{records}")
+    near_dup_permutation_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    parts = list((tmp_path / "out" / "incidence").glob("part-*"))
+    assert parts and all(p.name.endswith(".csv.gz") for p in parts)
+    held = {(int(r.new_id), r.shingle) for r in spark.read.csv(str(tmp_path / "out" / "incidence"), header=True).collect()}
+    assert held == {(1, "a b c"), (1, "b c d"), (2, "a b c"), (3, "a b c"), (3, "a b x"), (3, "b x y"), (3, "b c y")}

@@ -20,8 +20,8 @@ from orebody.operators.joins import pairs_within_groups
 from orebody.session import stage_table
 
 
-#: Longs in a set's bitmap.
-BITMAP_LONGS = 8
+#: Longs in a set's bitmap. With half as many, sets of some 400 elements fill it and can't be told apart at 50 percent.
+BITMAP_LONGS = 16
 
 
 def _bitmap(elements: str) -> list[Column]:

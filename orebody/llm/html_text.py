@@ -1,12 +1,13 @@
-"""Main text of web pages: page structure first, then differencing against the nearest URL.
+"""Main text of web pages: differencing against the nearest URL, corrected by page structure.
 
 A page is cut into lines, one per block element. Menus, headers, footers,
 sidebars, notices, adverts, forms and comments go by their element or class
 name, but not what is wrapped around the article. Where the page marks its
-article, the lines inside it are the main text.
-Otherwise the lines left are aligned with those of the page whose URL is nearest
-on the same host, by longest common subsequence, and the shared ones go: they
-belong to the site, not to the page.
+article, only the lines inside it are left.
+The lines left of every page are aligned with those of the page whose URL is nearest
+on the same host, by longest common subsequence. The shared ones belong to the
+site, not to the page, and go. Prose in a marked article stays even so, as
+articles quote and copy each other; lines made of links alone don't.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import html as entities
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,6 +49,8 @@ ASIDE_WORDS = frozenset(
 #: Words of names that tell what a page has or allows, as in ``has-sidebar`` or ``comments-open``, and not what an element is.
 STATE_WORDS = frozenset("closed disabled enabled has hide is no off on open show with without".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: A letter or digit that isn't part of a character reference.
+LETTER = re.compile(r"(?:&#?\w+;|\W)*+\w")
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -84,7 +88,13 @@ def _element_ends(tags: list[re.Match]) -> dict[int, int]:
 
 
 def page_lines(page: str | None) -> tuple[list[str], bool]:
-    """A page's candidate lines and whether they come from a marked article.
+    """A page's candidate lines and whether they come from a marked article."""
+    lines, marked = _judged_lines(page)
+    return [line for line, _ in lines], marked
+
+
+def _judged_lines(page: str | None) -> tuple[list[tuple[str, bool]], bool]:
+    """A page's candidate lines, each with whether it has more than links, and whether they come from a marked article.
 
     White space inside a line is one space; empty lines are left out. An
     element that is never closed ends where the article begins. Comments and
@@ -102,16 +112,24 @@ def page_lines(page: str | None) -> tuple[list[str], bool]:
     return lines, marked
 
 
-def _cut(page: str, tags: list[re.Match], ends: dict[int, int], starts: dict[str, list[int]], wraps_below: int) -> tuple[list[str], bool]:
+def _cut(page: str, tags: list[re.Match], ends: dict[int, int], starts: dict[str, list[int]], wraps_below: int) -> tuple[list[tuple[str, bool]], bool]:
     """Lines outside asides. One that holds ``main``, or an article while its rank is below ``wraps_below``, is no aside."""
-    lines: dict[bool, list[str]] = {True: [], False: []}
+    lines: dict[bool, list[tuple[str, bool]]] = {True: [], False: []}
     parts: list[str] = []
     aside, until, main, at = False, None, 0, 0
+    link = prose = False
+
+    def add(text: str) -> None:
+        nonlocal prose
+        parts.append(text)
+        prose = prose or not link and LETTER.match(text) is not None
 
     def close() -> None:
+        nonlocal link, prose
         if line := " ".join(entities.unescape("".join(parts)).split()):
-            lines[main > 0].append(line)
+            lines[main > 0].append((line, prose))
         parts.clear()
+        link = prose = False
 
     def holds(kind: str, i: int) -> bool:
         k = bisect_left(starts[kind], i)
@@ -119,7 +137,7 @@ def _cut(page: str, tags: list[re.Match], ends: dict[int, int], starts: dict[str
 
     for i, tag in enumerate(tags):
         if not aside:
-            parts.append(page[at : tag.start()])
+            add(page[at : tag.start()])
         at, name = tag.end(), (tag["name"] or "").lower()
         if not name:
             continue
@@ -131,6 +149,8 @@ def _cut(page: str, tags: list[re.Match], ends: dict[int, int], starts: dict[str
             continue
         if name == "br":
             parts.append(" ")
+        elif name == "a":
+            link = not tag["end"] and "href" in tag["rest"].lower()
         elif name not in INLINE:
             close()
         rank = 0 if tag["end"] else _aside_rank(name, tag["rest"], main > 0)
@@ -139,20 +159,20 @@ def _cut(page: str, tags: list[re.Match], ends: dict[int, int], starts: dict[str
         elif name in MAIN:
             main = max(0, main + (-1 if tag["end"] else 1))
     if not aside:
-        parts.append(page[at:])
+        add(page[at:])
     close()
     return (lines[True], True) if lines[True] else (lines[False], False)
 
 
-def shared_lines(own: list[str], other: list[str]) -> set[int]:
+def shared_lines(own: list[Hashable], other: list[Hashable]) -> set[int]:
     """Places in ``own`` of the longest common subsequence with ``other``.
 
     The n-th copy of a line only matches the other page's n-th copy, so pages
     of many equal lines stay cheap.
     """
 
-    def numbered(lines: list[str]) -> list[tuple[str, int]]:
-        seen: Counter[str] = Counter()
+    def numbered(lines: list[Hashable]) -> list[tuple[Hashable, int]]:
+        seen: Counter[Hashable] = Counter()
         out = []
         for line in lines:
             out.append((line, seen[line]))
@@ -179,55 +199,52 @@ def _common_start(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
-def without_shared(path: str, lines: list[str], near: list[tuple[str | None, list[str] | None]]) -> list[str]:
-    """``lines`` less those shared with the neighbour of the nearest path.
+def site_lines(path: str, lines: list[int], near: list[tuple[str | None, list[int] | None]]) -> list[int]:
+    """Places of the lines shared with the neighbour of the nearest path.
 
     A neighbour with just the same lines is a copy of the page and tells
     nothing about the site, so the other one is taken.
     """
     others = [(p, list(x)) for p, x in near if p is not None and x is not None and list(x) != lines]
-    if not others:
-        return lines
-    gone = shared_lines(lines, max(others, key=lambda o: _common_start(path, o[0]))[1])
-    return [line for i, line in enumerate(lines) if i not in gone]
+    return sorted(shared_lines(lines, max(others, key=lambda o: _common_start(path, o[0]))[1])) if others else []
+
+
+def _digest(text: str, size: int) -> bytes:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=size).digest()
+
+
+def _page_key(host: str, path: str, lines: list[tuple[str, bool]]) -> bytes:
+    """Pages of one URL and the same lines are one page, however often it comes."""
+    return _digest("\n".join([host, path, *(line for line, _ in lines)]), 16)
+
+
+def _outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pages with a digest for each line, so that texts needn't move to be compared."""
+    for batch in batches:
+        parsed = [_judged_lines(h)[0] for h in batch.pop("html")]
+        keys = [_page_key(*row) for row in zip(batch["host"], batch["path"], parsed, strict=True)]
+        yield batch.assign(page=keys, lines=[[int.from_bytes(_digest(x, 8), "big", signed=True) for x, _ in lines] for lines in parsed])
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        parsed = [page_lines(h) for h in batch.pop("html")]
-        yield batch.assign(lines=[x for x, _ in parsed], marked=[m for _, m in parsed])
+        parsed = [_judged_lines(h) for h in batch.pop("html")]
+        keys = [_page_key(*row) for row in zip(batch.pop("host"), batch.pop("path"), (x for x, _ in parsed), strict=True)]
+        doubtful = [[i for i, (_, prose) in enumerate(lines) if not (marked and prose)] for lines, marked in parsed]
+        yield batch.assign(page=keys, lines=[[x for x, _ in lines] for lines, _ in parsed], doubtful=doubtful)
 
 
 def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [
-            " ".join(without_shared(r.path, list(r.lines), [(r.path_before, r.before), (r.path_after, r.after)]))
-            for r in batch.itertuples()
-        ]
-        yield batch[["page_id", "url"]].assign(text=texts)
+        shared = [site_lines(r.path, list(r.lines), [(r.path_before, r.before), (r.path_after, r.after)]) for r in batch.itertuples()]
+        yield batch[["page"]].assign(shared=shared)
 
 
-def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Main text of each page: ``page_id, url, text``; lines are joined by one space.
-
-    A null or empty page, or one without main text, gives an empty text. Pages
-    without a URL count as one host. Repeated keys and rows are kept as they
-    are. An empty table gives an empty one.
-    """
-    rows = pages.select(
-        F.col(key).cast("bigint").alias("page_id"),
-        F.col(url).alias("url"),
-        url_host(F.col(url)).alias("host"),
-        url_path(F.col(url)).alias("path"),
-        F.col(html).alias("html"),
-    )
-    schema = "page_id bigint, url string, host string, path string, lines array<string>, marked boolean"
-    parsed = rows.mapInPandas(_parse, schema)
-    settled = F.col("marked") | (F.size("lines") == 0)
-    done = parsed.where(settled).select("page_id", "url", F.concat_ws(" ", "lines").alias("text"))
-    sorted_pages = with_dense_index(
-        parsed.where(~settled).withColumn("at", F.struct("host", "path", "page_id")), "at", "place"
-    )
+def lines_of_site(rows: DataFrame) -> DataFrame:
+    """``page, shared``: for each distinct page of (host, path, html), the places of its lines that the nearest page has too."""
+    outlines = rows.select("host", "path", "html").mapInPandas(_outline, "host string, path string, page binary, lines array<bigint>")
+    distinct = outlines.dropDuplicates(["page"])
+    sorted_pages = with_dense_index(distinct.withColumn("at", F.struct("host", "path", "page")), "at", "place").drop("at")
 
     def neighbour(step: int, name: str) -> DataFrame:
         return sorted_pages.select(
@@ -242,7 +259,28 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
 
     beside = sorted_pages.join(neighbour(1, "before"), "place", "left").join(neighbour(-1, "after"), "place", "left")
     columns = [same_host(n, c) for n in ("before", "after") for c in (f"path_{n}", n)]
-    differenced = beside.select("page_id", "url", "path", "lines", *columns).mapInPandas(
-        _difference, "page_id bigint, url string, text string"
+    return beside.select("page", "path", "lines", *columns).mapInPandas(_difference, "page binary, shared array<int>")
+
+
+def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+    """Main text of each page: ``page_id, url, text, n_shared``; lines are joined by one space.
+
+    ``n_shared`` counts the lines, kept or not, that the page of the nearest URL has too.
+    A null or empty page, or one without main text, gives an empty text. Pages
+    without a URL count as one host. Repeated keys and rows are kept as they
+    are. An empty table gives an empty one.
+    """
+    rows = pages.select(
+        F.col(key).cast("bigint").alias("page_id"),
+        F.col(url).alias("url"),
+        F.coalesce(url_host(F.col(url)), F.lit("")).alias("host"),
+        F.coalesce(url_path(F.col(url)), F.lit("")).alias("path"),
+        F.col(html).alias("html"),
+    )
+    parsed = rows.mapInPandas(_parse, "page_id bigint, url string, page binary, lines array<string>, doubtful array<int>")
+    gone = F.array_intersect("doubtful", "shared")
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
+    kept = F.when(F.size(gone) == 0, F.col("lines")).otherwise(F.transform(left, lambda i: F.get("lines", i)))
+    return parsed.join(lines_of_site(rows), "page").select(
+        "page_id", "url", F.concat_ws(" ", kept).alias("text"), F.size("shared").cast("bigint").alias("n_shared")
     )
-    return done.unionByName(differenced)

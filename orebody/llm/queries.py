@@ -48,7 +48,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     small_batches(spark)
-    return html_text.main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    found = html_text.main_text(table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_shared")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

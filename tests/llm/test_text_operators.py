@@ -197,6 +197,15 @@ def test_main_text(spark):
     assert got == {1: "T&t One two. Three Four", 2: "First", 3: "Second", 4: "", 5: ""}
 
 
+def test_marked_articles_are_differenced_too(spark):
+    # Made-up pages of one site: a line of links and a quoted sentence stand in both articles.
+    page = "<article><h1>{}</h1><p><a href='/s'>Share</a> &middot; <a href='/p'>Print</a></p><p>Quoted <a href='/q'>here</a>.</p></article>"
+    rows = [(1, "http://a.org/1", page.format("One")), (1, "http://a.org/1", page.format("One")), (2, "http://a.org/2", page.format("Two")), (3, "http://b.org/", page.format("Alone"))]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    alone = "Alone Share · Print Quoted here."
+    assert [(r.text, r.n_shared) for r in got] == [("One Quoted here.", 2), ("One Quoted here.", 2), ("Two Quoted here.", 2), (alone, 0)]
+
+
 @pytest.mark.parametrize(
     "page",
     [

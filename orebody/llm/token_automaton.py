@@ -17,11 +17,11 @@ worker.
 from __future__ import annotations
 
 import json
+import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ʯ", "0-9²³¹¼-¾", "\\t-\\r \\x85\\xa0"
+#: The same for texts without characters above U+02AF, in half the time.
+LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+NOT_LATIN = re.compile("[^\0-ʯ]")
 #: Characters outside these ranges may be newer than the public tokenizer's Unicode tables, so it splits such texts itself.
 NEW_LETTERS = regex.compile(r"[^\x00-՗ऀ-௿฀-ⁿ℀-ꞿ가-힣豈-￿\U0001f000-\U0001faff]")
 FOREVER = 1 << 60
@@ -130,15 +134,15 @@ class TokenAutomaton:
 
 
 class _Words(dict):
-    """Ids of words, computed when first asked for."""
+    """Ids of words as 32-bit integers end to end, computed when first asked for."""
 
     def __init__(self, automaton: TokenAutomaton):
         self.automaton = automaton
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = self.automaton.encode(word.encode())
+        ids = self[word] = array("i", self.automaton.encode(word.encode())).tobytes()
         return ids
 
 
@@ -161,19 +165,23 @@ class Encoding:
         self.words = _Words(self.automaton)
         self.split = ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
 
-    def _ids(self, text: str) -> Iterator[int]:
-        if NEW_LETTERS.search(text):
+    def _ids(self, text: str) -> bytes:
+        if not NOT_LATIN.search(text):
+            words = LATIN_WORDS.findall(text)
+        elif NEW_LETTERS.search(text):
             words = [text[start:end] for _, (start, end) in self.split(text)]
         else:
             words = WORDS.findall(text)
-        return chain.from_iterable(map(self.words.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, words))
 
-    def encode(self, text: str) -> Iterator[int]:
+    def encode(self, text: str) -> array[int]:
         """The ids of a text; special tokens written out in it count as themselves."""
         if not self.marks or not self.marks.search(text):
-            return self._ids(text)
-        parts = self.marks.split(text)
-        return chain.from_iterable((self.special[part],) if i % 2 else self._ids(part) for i, part in enumerate(parts))
+            return array("i", self._ids(text))
+        ids = array("i")
+        for i, part in enumerate(self.marks.split(text)):
+            ids.extend([self.special[part]] if i % 2 else array("i", self._ids(part)))
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of these ids; bytes that aren't UTF-8 become U+FFFD."""
@@ -212,7 +220,8 @@ def decode_ids(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        decode = encoding(path).decode
-        return pa.array([decode(one.as_py() or []) for one in lists], pa.string())
+        decode, ids = encoding(path).decode, lists.flatten().to_numpy()
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([decode(one.tolist()) for one in np.split(ids, ends)[:-1]], pa.string())
 
     return text_of(ids)

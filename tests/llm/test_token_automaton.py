@@ -31,6 +31,14 @@ def test_ids_equal_the_public_tokenizer(spark, vocabulary):
         assert got[i].back == (text or "")
 
 
+def test_latin_texts_split_alike():
+    made = random.Random(6)
+    texts = [f"a{chr(i)}a 1{chr(i)}1 .{chr(i)}. {chr(i)} {chr(i)}" for i in range(0x2B0)]
+    texts += ["".join(made.choice(" \n'strevmld1²._é\x85\x1c") for _ in range(60)) for _ in range(500)]
+    for text in texts:
+        assert token_automaton.LATIN_WORDS.findall(text) == token_automaton.WORDS.findall(text), repr(text)
+
+
 def test_repeated_letters_merge_from_the_left():
     labels = {0: b"a", 1: b"b", 2: b"aa", 3: b"aab", 4: b"ab"}
     automaton = token_automaton.TokenAutomaton(labels, [(0, 0, 2), (2, 1, 3), (0, 1, 4)])
@@ -52,3 +60,11 @@ def test_whole_documents_come_back(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     want = {r.doc_id: r.digest for r in docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).collect()}
     assert {r.doc_id: r.decoded_sha256 for r in queries.token_round_trip(spark, folder).collect()} == want
+
+
+def test_lists_of_one_batch_are_kept_apart(spark, vocabulary):
+    text = F.when(F.col("id") % 3 > 0, F.repeat(F.lit("ab "), F.col("id").cast("int")))
+    rows = spark.range(0, 12, 1, 1).select("id", text.alias("text"))
+    ids = F.when(F.col("id") % 4 > 0, token_automaton.encode_text(F.col("text"), vocabulary))
+    got = rows.select("id", token_automaton.decode_ids(ids, vocabulary)).collect()
+    assert [r[1] for r in got] == ["ab " * i if i % 3 and i % 4 else "" for i in range(12)]

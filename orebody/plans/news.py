@@ -26,7 +26,7 @@ from orebody.operators.words import (
     vocabulary_pairs,
     word_counts,
 )
-from orebody.plans.popularity import read_slot_files, wide_unit
+from orebody.plans.popularity import read_slot_files, wide
 from orebody.session import stage_table, table
 from orebody.sources.delimited import read_quoted
 from orebody.sources.sinks import observed_rows, write_csv, write_lines
@@ -322,11 +322,13 @@ def news_report_job(spark: SparkSession, news_csv: str, slots_dir: str, out_dir:
         matrices.append(matrix_lines(topic_matrix(cleaned, column, vocab)).select(name.alias("report"), "line_no", "line"))
     emit("sentiment_avg_sum", sentiment(cleaned).orderBy("topic"))
 
-    slots = stage_table(read_slot_files(spark, slots_dir), "slots")
-    for row in slots.select("platform").distinct().collect():
-        of_platform = slots.where(F.col("platform") == row["platform"])
+    # Slots are parsed and averaged once, not for each report.
+    averages = stage_table(wide(read_slot_files(spark, slots_dir)), "popularity")
+    for row in averages.select("platform").distinct().collect():
+        of_platform = averages.where(F.col("platform") == row["platform"])
         for unit in ("hour", "day"):
-            emit(f"{row['platform']}_avg_popularity_per_{unit}", wide_unit(of_platform, unit).drop("platform"))
+            buckets = [f"`{c}`" for c in averages.columns if c.startswith(f"{unit}(")]
+            emit(f"{row['platform']}_avg_popularity_per_{unit}", of_platform.select("id_link", *buckets))
 
     lines = stage_table(matrices[0].unionByName(matrices[1]), "co-occurrence-lines")
     for row in lines.groupBy("report").agg(F.max("line_no").alias("rows")).collect():

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -175,6 +177,18 @@ def test_encoding_equals_the_public_encoder(spark, docs, empty):
     assert piece_encoding.encode_texts(empty, path).count() == 0
 
 
+def test_words_of_a_block_are_no_objects_each():
+    texts = pa.chunked_array([["to be  or not to be " * 10_000] * 5, [None, ""]])
+    tracemalloc.start()
+    spans, numbers, words = piece_encoding._words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    begin, end = spans[0]
+    assert [words[int(n)].as_py() for n in numbers[begin:end][:7]] == ["▁to", "▁be", "▁▁or", "▁not", "▁to", "▁be", "▁to"]
+    assert [end - begin for begin, end in spans[-2:]] == [0, 0]
+    assert peak < texts.nbytes
+
+
 def test_quality_separates_noise_and_takes_any_text(spark, empty):
     # Made-up noise: repeated words in capitals with symbols.
     made = [(i, passage(60) if i % 2 else f"{passage(1).upper()}!! " * 60, "en", 1, "x") for i in range(600)]
